@@ -33,10 +33,9 @@ def hot_cells(r: DataFrame, s: DataFrame, cell_size: float, n: int = 20) -> Data
     s_cells = _home(s, cell_size).groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
     offsets = F.sequence(F.lit(-1), F.lit(1))
     s_near = (
-        s_cells.select(
-            (F.col("cx") + F.explode(offsets)).alias("cx"), "cy", "n"
-        )
-        .select("cx", (F.col("cy") + F.explode(offsets)).alias("cy"), "n")
+        s_cells.withColumn("dx", F.explode(offsets))
+        .withColumn("dy", F.explode(offsets))
+        .select((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "n")
         .groupBy("cx", "cy")
         .agg(F.sum("n").alias("s_points_near"))
     )

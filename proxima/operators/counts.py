@@ -156,7 +156,7 @@ def thresholds(values: Sequence[float]) -> list[float]:
 
 def _unpivot(one_row: DataFrame, names: list[str], key: str, values: list, value_name: str) -> DataFrame:
     """Turn one row with a column per setting into one row per setting."""
-    pairs = ", ".join(f"{v!r}, `{n}`" for v, n in zip(values, names))
+    pairs = ", ".join(f"{float(v)!r}D, `{n}`" for v, n in zip(values, names))
     return one_row.selectExpr(f"stack({len(names)}, {pairs}) AS ({key}, {value_name})")
 
 

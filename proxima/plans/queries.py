@@ -12,11 +12,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxima import tables
+from proxima import storage, tables
 from proxima.functions.geometry import flag_out_of_range, point_label, validate_eps, validate_k
-from proxima.operators import cells, counts, quality
+from proxima.operators import approx, cells, changes, counts, graph, quality
 from proxima.operators.join import distance_pairs
+from proxima.plans import jobs, requests
+from proxima.sources import results
 from proxima.sources.lines import read_points, rejected_lines as reject
+from proxima.streaming import proximity as proximity_stream
 
 REFERENCE_EPS = (0.003, 0.006, 0.008, 0.012)
 REFERENCE_K = (100, 200)
@@ -304,3 +307,231 @@ def swapped_axis_points(spark: SparkSession, folder: str) -> DataFrame:
 def load_flagged_points(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides as one typed point table with out_of_range."""
     return flag_out_of_range(_sided_points(spark, folder))
+
+
+# Jobs with side outputs ---------------------------------------------------------------------
+# Each run writes into a fresh folder under the session's shared folder (spark.checkpoint.dir).
+
+
+def query_a_job(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(pair_count); writes the pairs and the 'Total pairs: N' summary."""
+    eps = validate_eps(eps)
+    out = storage.new_run_dir(spark, "query-a") + "/pairs"
+    return jobs.query_a(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), out, eps)
+
+
+def query_b_job(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200) -> DataFrame:
+    """(r_id, neighbor_count) as written in '{id, count}' lines."""
+    eps, k = validate_eps(eps), validate_k(k)
+    out = storage.new_run_dir(spark, "query-b") + "/dense"
+    return jobs.query_b(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), out, eps, k)
+
+
+def prototype_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(query, r_id, value) of the strict run at eps 0.5 and k 10; fails on malformed lines."""
+    return jobs.prototype(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), 0.5, 10)
+
+
+def eps_sweep_job(spark: SparkSession, folder: str, eps_values=REFERENCE_EPS) -> DataFrame:
+    """(epsilon, pair_count) stored per setting, restartable."""
+    root = storage.new_run_dir(spark, "eps-sweep")
+    return jobs.eps_sweep(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, eps_values)
+
+
+REFERENCE_SETTINGS = ((0.003, 100), (0.003, 200), (0.006, 100), (0.006, 200))
+
+
+def eps_k_sweep_job(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS) -> DataFrame:
+    """(epsilon, k, record_count) stored per setting, restartable."""
+    root = storage.new_run_dir(spark, "eps-k-sweep")
+    return jobs.eps_k_sweep(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, settings)
+
+
+def query_b_results_by_setting(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS) -> DataFrame:
+    """(epsilon, k, r_id, neighbor_count) stored partitioned by epsilon and k."""
+    root = storage.new_run_dir(spark, "query-b-by-setting")
+    return jobs.query_b_by_setting(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, settings)
+
+
+def load_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(side, src_file, line_no, region, id, x, y, out_of_range) as ingested; rejected lines go
+    to a quarantine table beside it."""
+    root = storage.new_run_dir(spark, "load-points")
+    return jobs.load_points(
+        tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), f"{root}/points", f"{root}/quarantine"
+    )
+
+
+def formatted_pairs(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(line) = r_id,s_id as the pair sink writes it."""
+    return results.pair_lines(distance_join_pairs(spark, folder, eps))
+
+
+def formatted_neighbor_counts(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200) -> DataFrame:
+    """(line) = '{r_id, neighbor_count}' as the Query B sink writes it."""
+    return results.neighbor_count_lines(dense_points(spark, folder, eps, k))
+
+
+def count_summary_line(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(line) = 'Total pairs: N'."""
+    return results.summary_line(pair_count(spark, folder, eps))
+
+
+def pairs_round_trip(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(r_id, s_id) read back from the written pair lines."""
+    out = storage.new_run_dir(spark, "pairs") + "/pairs"
+    results.write_pairs(distance_join_pairs(spark, folder, eps), out)
+    return results.read_pairs(spark, out)
+
+
+def neighbor_counts_round_trip(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200) -> DataFrame:
+    """(r_id, neighbor_count) read back from the written '{id, count}' lines."""
+    out = storage.new_run_dir(spark, "neighbor-counts") + "/dense"
+    results.write_neighbor_counts(dense_points(spark, folder, eps, k), out)
+    return results.read_neighbor_counts(spark, out)
+
+
+# Requests -----------------------------------------------------------------------------------
+
+
+def run_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """(request_id, valid, reason, epsilon, k, out_path) per submitted request."""
+    checked = requests.validate_requests(tables.table(spark, folder, tables.REQUESTS))
+    return checked.select("request_id", "valid", "reason", "epsilon", "k", "out_path")
+
+
+def run_request_execution(spark: SparkSession, folder: str) -> DataFrame:
+    """(request_id, entry, epsilon, k, result) per valid request; outputs under each out_path."""
+    root = storage.new_run_dir(spark, "requests")
+    return requests.execute_requests(
+        tables.table(spark, folder, tables.REQUESTS), tables.rail_lines(spark, folder),
+        tables.landmark_lines(spark, folder), root,
+    )
+
+
+def run_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """(entry, epsilon, k, result, request_id): the latest result per setting, kept in a
+    results table that later merges update in place."""
+    root = storage.new_run_dir(spark, "results")
+    reqs = tables.table(spark, folder, tables.REQUESTS)
+    executed = requests.execute_requests(
+        reqs, tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), f"{root}/runs", write_outputs=False
+    )
+    incoming = executed.join(reqs.select("request_id", "submitted_at"), "request_id")
+    merged = requests.upsert_results(None, incoming)
+    merged.write.mode("overwrite").parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table").select("entry", "epsilon", "k", "result", "request_id")
+
+
+# Change feed --------------------------------------------------------------------------------
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.table(spark, folder, tables.CHANGES)
+
+
+def landmark_changes_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per change_id, first arrival kept."""
+    return changes.dedup_changes(_changes(spark, folder))
+
+
+def change_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """(change_id, op, valid, reason) per distinct event; invalid ones are also written to a
+    quarantine table."""
+    checked = changes.validate_changes(changes.dedup_changes(_changes(spark, folder)))
+    out = storage.new_run_dir(spark, "change-quarantine")
+    checked.where(~F.col("valid")).write.parquet(out)
+    return checked.select("change_id", "op", "valid", "reason")
+
+
+def landmark_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, x, y, region, change_id): S points after applying every valid change."""
+    return changes.current_state(tables.landmark_points(spark, folder), _changes(spark, folder))
+
+
+def dense_points_after_changes(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 100) -> DataFrame:
+    """Query B against the changed S points."""
+    eps, k = validate_eps(eps), validate_k(k)
+    s_now = changes.current_state(tables.landmark_points(spark, folder), _changes(spark, folder))
+    return counts.dense_points(tables.rail_points(spark, folder), s_now, eps, k)
+
+
+def change_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """(region, window_start, upserts, deletes) of valid events per event-time hour."""
+    return changes.counts_by_hour(_changes(spark, folder))
+
+
+def late_changes(spark: SparkSession, folder: str, lag_seconds: float = 3600.0) -> DataFrame:
+    """(change_id, landmark_id, event_time, ingest_time, delay_seconds) for late events."""
+    return changes.late_events(_changes(spark, folder), lag_seconds)
+
+
+# Streaming ----------------------------------------------------------------------------------
+
+
+def _landmark_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return proximity_stream.line_stream(spark, folder, glob=f"{tables.LANDMARK}.parquet")
+
+
+def streaming_pair_count(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(pair_count) after the whole S stream has been processed."""
+    root = storage.new_run_dir(spark, "stream-pair-count")
+    proximity_stream.pair_count(
+        tables.rail_points(spark, folder), _landmark_stream(spark, folder), eps, f"{root}/table", f"{root}/checkpoint"
+    )
+    return proximity_stream.read_pair_count(spark, f"{root}/table")
+
+
+def streaming_neighbor_counts(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(r_id, neighbor_count) after the whole S stream has been processed."""
+    root = storage.new_run_dir(spark, "stream-neighbor-counts")
+    proximity_stream.neighbor_counts(
+        tables.rail_points(spark, folder), _landmark_stream(spark, folder), eps, f"{root}/table", f"{root}/checkpoint"
+    )
+    return proximity_stream.read_neighbor_counts(spark, f"{root}/table")
+
+
+def streaming_dense_points(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200) -> DataFrame:
+    """(r_id, neighbor_count) of R ids whose count passed k, after the whole S stream."""
+    root = storage.new_run_dir(spark, "stream-dense-points")
+    proximity_stream.neighbor_counts(
+        tables.rail_points(spark, folder), _landmark_stream(spark, folder), eps, f"{root}/table",
+        f"{root}/checkpoint", k=k,
+    )
+    return proximity_stream.read_neighbor_counts(spark, f"{root}/table")
+
+
+# Graphs and estimates -----------------------------------------------------------------------
+
+
+def rail_connected_groups(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(id, group_id, group_size): R ids grouped by chains of points within eps."""
+    return graph.link_groups(tables.rail_points(spark, folder), validate_eps(eps))
+
+
+def landmark_density_clusters(spark: SparkSession, folder: str, eps: float = 0.003, min_count: int = 20) -> DataFrame:
+    """(id, is_core, cluster_id): density clusters of S ids."""
+    return graph.density_clusters(tables.landmark_points(spark, folder), validate_eps(eps), min_count)
+
+
+def approx_pair_count(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(estimate) of Query A."""
+    r, s = _rs(spark, folder)
+    return approx.approx_pair_count(r, s, validate_eps(eps))
+
+
+def approx_pair_count_by_region(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(region, estimate) of Query A per R region."""
+    r, s = _rs(spark, folder)
+    return approx.approx_pair_count_by_region(r, s, validate_eps(eps))
+
+
+def approx_near_rail_ids(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(estimate) of the number of R ids with a neighbor."""
+    r, s = _rs(spark, folder)
+    return approx.approx_near_ids(r, s, validate_eps(eps))
+
+
+def approx_neighbor_count_quantiles(spark: SparkSession, folder: str, eps: float = 0.006) -> DataFrame:
+    """(quantile, value) for the median, 90th and 99th percentile of neighbor counts."""
+    return approx.approx_quantiles(neighbor_counts(spark, folder, eps))
