@@ -8,9 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020, which the line format strips from both ends of a line and a field.
-_EDGE_CHARS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
 # A decimal number: optional sign, digits with an optional point (or a point and digits), an
 # optional exponent and an optional type suffix d, D, f or F.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
@@ -22,13 +19,32 @@ NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# The characters U+0000 to U+0020, which the line format strips from both ends of a line and a
+# field, as one trim set.
+EDGE_SET = "".join(chr(c) for c in range(0x21))
+
+
 def strip_edges(col: Column) -> Column:
     """Remove characters U+0000 to U+0020 from both ends, as Java's String.trim does."""
-    return F.regexp_replace(col, _EDGE_CHARS, "")
+    return F.btrim(col, F.lit(EDGE_SET))
+
+
+def number_value(text: Column) -> Column:
+    """The double nearest a number's text, or null when the text is not a number.
+
+    Numbers are decimals (optional sign, digits with an optional point, an optional exponent
+    and an optional d/D/f/F suffix) and NaN or infinity in any letter case with an optional
+    sign. Spark's cast accepts exactly those decimals plus hexadecimal floats, which are
+    refused here by their x, and every spelling of NaN and infinity except '-nan' in its
+    various cases, which is mapped explicitly. A cast is far cheaper than a regular expression.
+    """
+    cast = F.when(~(text.contains("x") | text.contains("X")), text.try_cast("double"))
+    minus_nan = F.when((F.length(text) == 4) & (F.lower(text) == F.lit("-nan")), F.lit(float("nan")))
+    return F.coalesce(cast, minus_nan)
 
 
 def is_decimal(col: Column) -> Column:
-    """True when the text is a finite-looking decimal number; null input gives false."""
+    """True when the text is a decimal number by DECIMAL_PATTERN; null input gives false."""
     return F.coalesce(col.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
@@ -37,11 +53,6 @@ def is_non_finite_word(col: Column) -> Column:
     return F.coalesce(col.rlike(NON_FINITE_PATTERN), F.lit(False))
 
 
-def parse_double(col: Column) -> Column:
-    """The double nearest the text, or null when the text is not a number (no error)."""
-    return col.try_cast("double")
-
-
 def is_finite(col: Column) -> Column:
     """True for a double that is neither NaN nor infinite; null gives false."""
     return F.coalesce(~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), F.lit(False))

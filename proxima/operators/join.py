@@ -65,7 +65,7 @@ def distance_join_rows(
     *,
     with_distance: bool = False,
     cell_factor: float = 1.0,
-    replicate: str = "s",
+    replicate: str = "r",
     salt: bool = True,
     salt_block: int = DEFAULT_SALT_BLOCK,
     max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxima.functions.text import is_decimal, is_finite, is_non_finite_word, strip_edges
+from proxima.functions.text import is_decimal, is_finite, number_value, strip_edges
 
 LINE_COLUMNS = ["src_file", "line_no", "region", "line"]
 POINT_COLUMNS = ["src_file", "line_no", "region", "id", "x", "y"]
@@ -51,6 +51,34 @@ def _split(stripped: Column, sep: str) -> Column:
     raise ValueError(f"sep must be 'tab' or 'mixed', got {sep!r}")
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator: each expression is evaluated exactly once per
+    row, and Catalyst cannot substitute it into the predicates it pushes towards the scan
+    (which would evaluate the whole parse again inside every filter)."""
+    parts = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*df.columns, F.inline(F.array(parts)))
+
+
+def _typed_fields(lines: DataFrame, sep: str) -> DataFrame:
+    """Add n_fields, id_text, x_text, y_text and the parsed x, y, each computed once per line."""
+    step = _once(lines, _fields=_split(strip_edges(F.col("line")), sep))
+    fields = F.col("_fields")
+    step = _once(
+        step,
+        n_fields=F.when(F.col("line").isNull(), F.lit(0)).otherwise(F.size(fields)),
+        id_text=strip_edges(F.get(fields, 0)),
+        x_text=strip_edges(F.get(fields, 1)),
+        y_text=strip_edges(F.get(fields, 2)),
+    )
+    step = _once(step, _x=number_value(F.col("x_text")), _y=number_value(F.col("y_text")))
+    return step.drop("_fields")
+
+
+def _finite(col: Column) -> Column:
+    """True for a finite double: x - x is 0 exactly for finite x and NaN otherwise."""
+    return F.coalesce((col - col) == F.lit(0.0), F.lit(False))
+
+
 def parse_lines(lines: DataFrame, sep: str = "tab") -> DataFrame:
     """Parse every line: adds id, x, y and reason (null when the line is kept).
 
@@ -58,38 +86,33 @@ def parse_lines(lines: DataFrame, sep: str = "tab") -> DataFrame:
     line without tabs on commas). Fields 1 to 3, stripped likewise, are id, x and y. Reasons are
     tested in order: fewer than three fields, an empty field, a non-number, NaN or infinity.
     """
-    fields = _split(strip_edges(F.col("line")), sep)
-    id_text = strip_edges(F.get(fields, 0))
-    x_text = strip_edges(F.get(fields, 1))
-    y_text = strip_edges(F.get(fields, 2))
-    x = x_text.try_cast("double")
-    y = y_text.try_cast("double")
-
-    def numeric(text: Column) -> Column:
-        return is_decimal(text) | is_non_finite_word(text)
-
+    typed = _typed_fields(lines, sep)
+    x, y = F.col("_x"), F.col("_y")
     reason = (
-        F.when(F.col("line").isNull() | (F.size(fields) < 3), F.lit(MISSING_COLUMNS))
-        .when((id_text == "") | (x_text == "") | (y_text == ""), F.lit(EMPTY_FIELD))
-        .when(~numeric(x_text) | ~numeric(y_text), F.lit(BAD_NUMBER))
-        .when(
-            is_non_finite_word(x_text) | is_non_finite_word(y_text) | ~is_finite(x) | ~is_finite(y),
-            F.lit(NON_FINITE),
-        )
+        F.when(F.col("n_fields") < 3, F.lit(MISSING_COLUMNS))
+        .when((F.col("id_text") == "") | (F.col("x_text") == "") | (F.col("y_text") == ""), F.lit(EMPTY_FIELD))
+        .when(x.isNull() | y.isNull(), F.lit(BAD_NUMBER))
+        .when(~_finite(x) | ~_finite(y), F.lit(NON_FINITE))
     )
-    return lines.select(
-        *[c for c in lines.columns],
-        id_text.alias("id"),
-        x.alias("x"),
-        y.alias("y"),
+    return typed.select(
+        *lines.columns,
+        F.col("id_text").alias("id"),
+        F.when(reason.isNull(), x).alias("x"),
+        F.when(reason.isNull(), y).alias("y"),
         reason.alias("reason"),
     )
 
 
 def read_points(lines: DataFrame, sep: str = "tab") -> DataFrame:
     """Lenient scan: one typed point (src_file, line_no, region, id, x, y) per parseable line."""
-    parsed = parse_lines(lines, sep)
-    return parsed.where(F.col("reason").isNull()).select(*POINT_COLUMNS)
+    typed = _typed_fields(lines, sep)
+    keep = (
+        (F.col("n_fields") >= 3)
+        & (F.col("id_text") != "") & (F.col("x_text") != "") & (F.col("y_text") != "")
+        & _finite(F.col("_x")) & _finite(F.col("_y"))
+    )
+    cols = [c for c in ("src_file", "line_no", "region") if c in lines.columns]
+    return typed.where(keep).select(*cols, F.col("id_text").alias("id"), F.col("_x").alias("x"), F.col("_y").alias("y"))
 
 
 def rejected_lines(lines: DataFrame, sep: str = "tab") -> DataFrame:
@@ -107,10 +130,10 @@ def read_points_header(lines: DataFrame) -> DataFrame:
     id_text = F.get(fields, 0)
     x_text = strip_edges(F.get(fields, 1))
     y_text = strip_edges(F.get(fields, 2))
-    java_number = r"^[+-]?(NaN|Infinity)$"
+    java_words = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
     def numeric(text: Column) -> Column:
-        return is_decimal(text) | F.coalesce(text.rlike(java_number), F.lit(False))
+        return is_decimal(text) | F.coalesce(text.isin(*java_words), F.lit(False))
 
     bad = (F.size(fields) < 3) | (x_text == "") | (y_text == "") | ~numeric(x_text) | ~numeric(y_text)
     message = F.format_string("malformed data line %s:%d: %s", F.col("src_file"), F.col("line_no"), F.col("line"))
