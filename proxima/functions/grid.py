@@ -27,7 +27,7 @@ def cell_index(coord: Column, cell_size: float) -> Column:
 
 
 def _clamped_floor(u: Column) -> Column:
-    return F.floor(F.least(F.greatest(u, F.lit(-CELL_LIMIT)), F.lit(CELL_LIMIT)))
+    return F.coalesce(F.floor(F.least(F.greatest(u, F.lit(-CELL_LIMIT)), F.lit(CELL_LIMIT))), F.lit(0))
 
 
 def assign_cells(points: DataFrame, cell_size: float, x: str = "x", y: str = "y") -> DataFrame:

@@ -43,15 +43,18 @@ def _finite(df: DataFrame) -> DataFrame:
 
 
 def _hot_cells(home: DataFrame, reach: DataFrame, block: int, max_hot: int) -> DataFrame:
-    """Per hot cell, the salt counts a (home side) and b (reaching side)."""
+    """Per hot cell, the salt counts a (home side) and b (reaching side), from one grouped
+    count over both sides; only the max_hot cells with the most work are kept."""
     blk = F.lit(int(block))
-    home_hot = home.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n_home")).where(F.col("n_home") > blk)
-    reach_hot = reach.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n_reach")).where(F.col("n_reach") > blk)
-    hot = home_hot.join(reach_hot, ["cx", "cy"], "full").select(
+    tagged = home.select("cx", "cy", F.lit(1).alias("h")).unionByName(reach.select("cx", "cy", F.lit(0).alias("h")))
+    stats = tagged.groupBy("cx", "cy").agg(
+        F.sum("h").alias("n_home"), F.sum(F.lit(1) - F.col("h")).alias("n_reach")
+    )
+    hot = stats.where((F.col("n_home") > blk) | (F.col("n_reach") > blk)).select(
         "cx",
         "cy",
-        F.greatest(F.ceil(F.coalesce(F.col("n_home"), F.lit(0)) / blk), F.lit(1)).cast("int").alias("a"),
-        F.greatest(F.ceil(F.coalesce(F.col("n_reach"), F.lit(0)) / blk), F.lit(1)).cast("int").alias("b"),
+        F.greatest(F.ceil(F.col("n_home") / blk), F.lit(1)).cast("int").alias("a"),
+        F.greatest(F.ceil(F.col("n_reach") / blk), F.lit(1)).cast("int").alias("b"),
     )
     return hot.orderBy(F.desc(F.col("a") * F.col("b")), "cx", "cy").limit(int(max_hot))
 
@@ -87,8 +90,11 @@ def distance_join_rows(
     right = _side(_finite(s), "s_", s_cols)
     home_df, home_p, reach_df, reach_p = (left, "r_", right, "s_") if replicate == "s" else (right, "s_", left, "r_")
 
-    home = home_df.withColumn("cx", cell_index(F.col(home_p + "x"), g)).withColumn(
-        "cy", cell_index(F.col(home_p + "y"), g)
+    # Coordinates are finite here, so cells are never null; saying so keeps Catalyst from
+    # adding not-null filters to the join branch only, which lets the salt plan and the join
+    # share (and reuse) the same scan and shuffle of each side.
+    home = home_df.withColumn("cx", F.coalesce(cell_index(F.col(home_p + "x"), g), F.lit(0))).withColumn(
+        "cy", F.coalesce(cell_index(F.col(home_p + "y"), g), F.lit(0))
     )
     reach = reach_cells(
         reach_df.withColumn("x", F.col(reach_p + "x")).withColumn("y", F.col(reach_p + "y")), eps, g
