@@ -16,13 +16,14 @@ still joined correctly, just unsplit, with AQE's skew-join handling as the backs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxima.functions.geometry import point_distance, validate_eps
-from proxima.functions.grid import cell_index, reach_cells
+from proxima.functions.grid import REACH_SLACK, cell_index, reach_cells
 from proxima.functions.text import is_finite
 
 DEFAULT_SALT_BLOCK = 20000
@@ -42,19 +43,34 @@ def _finite(df: DataFrame) -> DataFrame:
     return df.where(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
-def _hot_cells(home: DataFrame, reach: DataFrame, block: int, max_hot: int) -> DataFrame:
-    """Per hot cell, the salt counts a (home side) and b (reaching side), from one grouped
-    count over both sides; only the max_hot cells with the most work are kept."""
+def _hot_cells(home: DataFrame, reach_home: DataFrame, reach_cells_away: int, block: int, max_hot: int) -> DataFrame:
+    """Per hot cell, the salt counts a (home side) and b (reaching side).
+
+    Both sides are counted per home cell, one grouped count over N rows. The reaching side's
+    counts (one row per occupied cell, not per point) are then spread to the cells within
+    reach_cells_away, which bounds from above how many copies land in each cell. Cells over
+    `block` rows on either side are hot; only the max_hot cells with the most work are kept, so
+    the plan that gets broadcast has a fixed size bound."""
     blk = F.lit(int(block))
-    tagged = home.select("cx", "cy", F.lit(1).alias("h")).unionByName(reach.select("cx", "cy", F.lit(0).alias("h")))
-    stats = tagged.groupBy("cx", "cy").agg(
-        F.sum("h").alias("n_home"), F.sum(F.lit(1) - F.col("h")).alias("n_reach")
+    tagged = home.select("cx", "cy", F.lit(1).alias("h")).unionByName(reach_home.select("cx", "cy", F.lit(0).alias("h")))
+    counted = tagged.groupBy("cx", "cy").agg(F.sum("h").alias("n_home"), F.sum(F.lit(1) - F.col("h")).alias("n_q"))
+    offsets = F.sequence(F.lit(-int(reach_cells_away)), F.lit(int(reach_cells_away)))
+    spread = (
+        counted.where(F.col("n_q") > 0)
+        .withColumn("dx", F.explode(offsets))
+        .withColumn("dy", F.explode(offsets))
+        .select((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "n_q")
+        .groupBy("cx", "cy")
+        .agg(F.sum("n_q").alias("n_reach"))
     )
-    hot = stats.where((F.col("n_home") > blk) | (F.col("n_reach") > blk)).select(
+    stats = counted.select("cx", "cy", "n_home").join(spread, ["cx", "cy"], "full")
+    n_home = F.coalesce(F.col("n_home"), F.lit(0))
+    n_reach = F.coalesce(F.col("n_reach"), F.lit(0))
+    hot = stats.where((n_home > blk) | (n_reach > blk)).select(
         "cx",
         "cy",
-        F.greatest(F.ceil(F.col("n_home") / blk), F.lit(1)).cast("int").alias("a"),
-        F.greatest(F.ceil(F.col("n_reach") / blk), F.lit(1)).cast("int").alias("b"),
+        F.greatest(F.ceil(n_home / blk), F.lit(1)).cast("int").alias("a"),
+        F.greatest(F.ceil(n_reach / blk), F.lit(1)).cast("int").alias("b"),
     )
     return hot.orderBy(F.desc(F.col("a") * F.col("b")), "cx", "cy").limit(int(max_hot))
 
@@ -67,11 +83,12 @@ def distance_join_rows(
     s_cols: Sequence[str] = ("id",),
     *,
     with_distance: bool = False,
-    cell_factor: float = 1.0,
+    cell_factor: float = 2.0,
     replicate: str = "r",
     salt: bool = True,
     salt_block: int = DEFAULT_SALT_BLOCK,
     max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """All matching (R row, S row) combinations, repeats kept.
 
@@ -80,28 +97,12 @@ def distance_join_rows(
     cell side to cell_factor * eps; replicate chooses which side is copied to neighbor cells.
     """
     eps = validate_eps(eps)
-    if cell_factor < 1.0:
-        raise ValueError("cell_factor must be at least 1")
-    if replicate not in ("r", "s"):
-        raise ValueError("replicate must be 'r' or 's'")
-    g = eps * float(cell_factor)
+    home, reach, home_df, reach_df, reach_home, away = _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate)
 
-    left = _side(_finite(r), "r_", r_cols)
-    right = _side(_finite(s), "s_", s_cols)
-    home_df, home_p, reach_df, reach_p = (left, "r_", right, "s_") if replicate == "s" else (right, "s_", left, "r_")
-
-    # Coordinates are finite here, so cells are never null; saying so keeps Catalyst from
-    # adding not-null filters to the join branch only, which lets the salt plan and the join
-    # share (and reuse) the same scan and shuffle of each side.
-    home = home_df.withColumn("cx", F.coalesce(cell_index(F.col(home_p + "x"), g), F.lit(0))).withColumn(
-        "cy", F.coalesce(cell_index(F.col(home_p + "y"), g), F.lit(0))
-    )
-    reach = reach_cells(
-        reach_df.withColumn("x", F.col(reach_p + "x")).withColumn("y", F.col(reach_p + "y")), eps, g
-    ).drop("x", "y")
-
-    if salt:
-        hot = F.broadcast(_hot_cells(home, reach, salt_block, max_hot_cells))
+    if salt and hot is None:
+        hot = _materialized_plan(_hot_cells(home, reach_home, away, salt_block, max_hot_cells))
+    if salt and hot is not None:
+        hot = F.broadcast(hot)
         home = home.join(hot, ["cx", "cy"], "left")
         reach = reach.join(hot, ["cx", "cy"], "left")
         one = F.lit(1)
@@ -130,6 +131,86 @@ def distance_join_rows(
     return matched.select(*out)
 
 
+def _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate):
+    """The home side with its cell and the reaching side copied to its cells."""
+    if cell_factor < 1.0:
+        raise ValueError("cell_factor must be at least 1")
+    if replicate not in ("r", "s"):
+        raise ValueError("replicate must be 'r' or 's'")
+    g = eps * float(cell_factor)
+    left = _side(_finite(r), "r_", r_cols)
+    right = _side(_finite(s), "s_", s_cols)
+    home_df, home_p, reach_df, reach_p = (left, "r_", right, "s_") if replicate == "s" else (right, "s_", left, "r_")
+
+    # Coordinates are finite here, so cells are never null; saying so keeps Catalyst from
+    # adding not-null filters to the join branch only, which lets the salt plan and the join
+    # share (and reuse) the same scan and shuffle of each side.
+    home = home_df.withColumn("cx", F.coalesce(cell_index(F.col(home_p + "x"), g), F.lit(0))).withColumn(
+        "cy", F.coalesce(cell_index(F.col(home_p + "y"), g), F.lit(0))
+    )
+    reach = reach_cells(
+        reach_df.withColumn("x", F.col(reach_p + "x")).withColumn("y", F.col(reach_p + "y")), eps, g
+    ).drop("x", "y")
+    reach_home = reach_df.select(
+        F.coalesce(cell_index(F.col(reach_p + "x"), g), F.lit(0)).alias("cx"),
+        F.coalesce(cell_index(F.col(reach_p + "y"), g), F.lit(0)).alias("cy"),
+    )
+    away = math.ceil(eps / g + REACH_SLACK)
+    return home, reach, home_df, reach_df, reach_home, away
+
+
+def hot_cell_plan(
+    r: DataFrame,
+    s: DataFrame,
+    eps: float,
+    r_cols: Sequence[str] = ("id",),
+    s_cols: Sequence[str] = ("id",),
+    *,
+    cell_factor: float = 2.0,
+    replicate: str = "r",
+    salt_block: int = DEFAULT_SALT_BLOCK,
+    max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
+    salt: bool = True,
+    with_distance: bool = False,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """The salt plan (cx, cy, a, b) of a join of r and s, to share among several joins. It
+    takes the join's keyword options; salt, with_distance and hot do not change the plan."""
+    home, _, _, _, reach_home, away = _cells(r, s, validate_eps(eps), r_cols, s_cols, cell_factor, replicate)
+    return _hot_cells(home, reach_home, away, salt_block, max_hot_cells)
+
+
+def _materialized_plan(plan: DataFrame) -> DataFrame | None:
+    """Run the salt plan once and keep it as a small local table, or None when no cell is hot.
+
+    The plan holds at most max_hot_cells rows of four numbers, so bringing it to the driver is
+    bounded whatever the data size. Holding it locally lets every join of a query broadcast
+    the same few rows instead of recomputing the plan, and a query without hot cells runs
+    without any salting at all."""
+    rows = plan.collect()
+    if not rows:
+        return None
+    return plan.sparkSession.createDataFrame(rows, "cx BIGINT, cy BIGINT, a INT, b INT")
+
+
+def _positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct (cols, x, y) of the finite rows, split into keys seen at exactly one position
+    and keys seen at several.
+
+    The split is a grouped min and max of the position per key: a partial aggregate with
+    constant state, so a key held by a third of all rows is still combined map-side. Only the
+    rows of keys with several positions are fetched again (a semi-join on the key)."""
+    pts = _finite(df).select(*cols, "x", "y")
+    spread = pts.groupBy(*cols).agg(F.min(F.struct("x", "y")).alias("lo"), F.max(F.struct("x", "y")).alias("hi"))
+    single = spread.where(F.col("lo") == F.col("hi")).select(
+        *cols, F.col("lo.x").alias("x"), F.col("lo.y").alias("y")
+    )
+    keys = spread.where(F.col("lo") != F.col("hi")).select(*[F.col(c).alias("_k_" + c) for c in cols])
+    cond = [pts[c].eqNullSafe(keys["_k_" + c]) for c in cols]
+    multi = pts.join(keys, cond, "left_semi").dropDuplicates()
+    return single, multi
+
+
 def distance_join(
     r: DataFrame,
     s: DataFrame,
@@ -144,17 +225,29 @@ def distance_join(
     that have at least one matching row pair, with the smallest distance if asked.
 
     Rows that agree on the named columns and on x, y yield the same matches, so each side is
-    first reduced to its distinct (cols, x, y). That is a map-side partial aggregate, which
-    collapses repeated lines and landed-twice files before anything is shuffled.
+    first reduced to distinct (cols, x, y), which collapses repeated lines and landed-twice
+    files map-side. A key seen at a single position then produces each of its pairs exactly
+    once, so pairs of two such keys are final as they come out of the join; only pairs that
+    involve a key with several positions go through the distinct shuffle. The three joins
+    share one salt plan.
     """
-    validate_eps(eps)
-    r_small = r.select(*r_cols, "x", "y").dropDuplicates()
-    s_small = s.select(*s_cols, "x", "y").dropDuplicates()
-    rows = distance_join_rows(r_small, s_small, eps, r_cols, s_cols, with_distance=with_distance, **options)
+    eps = validate_eps(eps)
+    r_one, r_many = _positions(r, r_cols)
+    s_one, s_many = _positions(s, s_cols)
+    s_all = s_one.unionByName(s_many)
+    if options.get("salt", True) and options.get("hot") is None:
+        plan = _materialized_plan(hot_cell_plan(r, s, eps, r_cols, s_cols, **options))
+        options = dict(options, hot=plan) if plan is not None else dict(options, salt=False)
     keys = ["r_" + c for c in r_cols] + ["s_" + c for c in s_cols]
+
+    def rows(a: DataFrame, b: DataFrame) -> DataFrame:
+        return distance_join_rows(a, b, eps, r_cols, s_cols, with_distance=with_distance, **options)
+
+    unique = rows(r_one, s_one)
+    repeated = rows(r_many, s_all).unionByName(rows(r_one, s_many))
     if with_distance:
-        return rows.groupBy(*keys).agg(F.min("distance").alias("distance"))
-    return rows.select(*keys).distinct()
+        return unique.unionByName(repeated.groupBy(*keys).agg(F.min("distance").alias("distance")))
+    return unique.unionByName(repeated.select(*keys).distinct())
 
 
 def distance_pairs(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:

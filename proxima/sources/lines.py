@@ -25,22 +25,8 @@ REASONS = [MISSING_COLUMNS, EMPTY_FIELD, BAD_NUMBER, NON_FINITE]
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table (Parquet) and spread it over the cluster when it arrives in fewer
-    input splits than there are task slots."""
-    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame whose scan yields fewer partitions than the default parallelism.
-
-    Large inputs already come in many splits and pass through unchanged; a small table stored as
-    one row group would otherwise run its parse and expansion in a single task.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Read a line table (Parquet), keeping only its four columns."""
+    return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
 def _split(stripped: Column, sep: str) -> Column:
