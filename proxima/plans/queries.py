@@ -19,6 +19,7 @@ from proxima.operators.join import distance_pairs
 from proxima.plans import jobs, requests
 from proxima.sources import results
 from proxima.sources.lines import read_points, rejected_lines as reject
+from proxima.streaming import changes as change_streams
 from proxima.streaming import proximity as proximity_stream
 
 REFERENCE_EPS = (0.003, 0.006, 0.008, 0.012)
@@ -501,6 +502,15 @@ def streaming_dense_points(spark: SparkSession, folder: str, eps: float = 0.006,
     return proximity_stream.read_neighbor_counts(spark, f"{root}/table")
 
 
+def streaming_change_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """(region, window_start, upserts, deletes) from the change feed read as a stream, late
+    events up to 48 hours included."""
+    root = storage.new_run_dir(spark, "stream-change-counts")
+    stream = change_streams.change_stream(spark, folder, glob=f"{tables.CHANGES}.parquet")
+    change_streams.hourly_counts(stream, f"{root}/table", f"{root}/checkpoint")
+    return change_streams.read_hourly_counts(spark, f"{root}/table")
+
+
 # Graphs and estimates -----------------------------------------------------------------------
 
 

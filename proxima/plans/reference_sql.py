@@ -299,6 +299,7 @@ CHANGE_COUNTS_BY_HOUR_SQL = _DEDUP + """
 SELECT region, date_trunc('hour', event_time) AS window_start,
        count(*) FILTER (WHERE nop = 'upsert') AS upserts, count(*) FILTER (WHERE nop = 'delete') AS deletes
 FROM checked WHERE reason IS NULL GROUP BY region, date_trunc('hour', event_time)"""
+STREAMING_CHANGE_COUNTS_BY_HOUR_SQL = CHANGE_COUNTS_BY_HOUR_SQL
 LATE_CHANGES_SQL = _DEDUP + """
 SELECT change_id, landmark_id, event_time, ingest_time,
        floor((epoch_us(ingest_time) - epoch_us(event_time)) / 1000000)::BIGINT AS delay_seconds

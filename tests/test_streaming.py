@@ -1,5 +1,6 @@
 """Streaming counts over S lines landing in batches, with a stop and a restart in between."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from proxima import storage, tables
@@ -50,3 +51,22 @@ def test_pair_count_and_dense_points_stream(spark, small):
     got = {(x.r_id, x.neighbor_count) for x in proximity.read_neighbor_counts(spark, f"{root}/b").collect()}
     dense = {(x.r_id, x.neighbor_count) for x in counts.dense_points(r, read_points(lines), 0.006, 10).collect()}
     assert got == dense and dense
+
+
+def test_hourly_change_counts_stream_counts_late_events(spark, small):
+    from proxima.operators import changes
+    from proxima.streaming import changes as change_streams
+
+    feed = tables.table(spark, small, tables.CHANGES)
+    root = storage.new_run_dir(spark, "t-stream-changes")
+    landing = f"{root}/landing"
+    # Deliver in arrival order, in three files, so late events come after later ones.
+    ordered = feed.withColumn("part", F.ntile(3).over(Window.orderBy("ingest_time", "change_id")))
+    for part in (1, 2, 3):
+        ordered.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+    change_streams.hourly_counts(
+        change_streams.change_stream(spark, landing, files_per_trigger=1), f"{root}/table", f"{root}/checkpoint"
+    )
+    got = {tuple(r) for r in change_streams.read_hourly_counts(spark, f"{root}/table").collect()}
+    expected = {tuple(r) for r in changes.counts_by_hour(feed).collect()}
+    assert got == expected
