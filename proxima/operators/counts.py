@@ -175,7 +175,8 @@ def dense_point_count(
 ) -> DataFrame:
     """Query B record counts for every (epsilon, k): the number of R ids with strictly more
     than k distinct S ids within epsilon. One join at the largest epsilon; per R id one
-    conditional count per epsilon; then one conditional count per setting."""
+    conditional count per epsilon; then one conditional count per setting. An id without any
+    pair within an epsilon never counts for it, even when k is negative."""
     eps_values = thresholds(eps_values)
     k_values = [validate_k(k) for k in k_values]
     pairs = distance_join(r, s, max(eps_values), with_distance=True, **options)
@@ -187,7 +188,7 @@ def dense_point_count(
     snames = [f"s{i}" for i in range(len(settings))]
     counts = per_id.agg(
         *[
-            F.count_if(F.col(enames[eps_values.index(e)]) > F.lit(k)).alias(n)
+            F.count_if((F.col(enames[eps_values.index(e)]) > F.lit(k)) & (F.col(enames[eps_values.index(e)]) > 0)).alias(n)
             for (e, k), n in zip(settings, snames)
         ]
     )
@@ -227,7 +228,7 @@ def pair_distance_histogram(pairs_with_distance: DataFrame, width_per_unit: int,
     )
 
 
-def eps_for_target(pairs_with_distance: DataFrame, target: Column | int, steps: int, per_unit: int) -> DataFrame:
+def eps_for_target(pairs_with_distance: DataFrame, target: DataFrame | int, steps: int, per_unit: int) -> DataFrame:
     """Smallest e(i) = i / per_unit (i = 1..steps) whose distinct pair count reaches target.
 
     The pairs must come from a join at e(steps). Each pair falls in its band i; a running sum
@@ -243,11 +244,13 @@ def eps_for_target(pairs_with_distance: DataFrame, target: Column | int, steps:
     running = bands.join(counted, "band", "left").select(
         "band", F.sum(F.coalesce(F.col("pairs"), F.lit(0))).over(w).cast("bigint").alias("pair_count")
     )
-    target_df = target if isinstance(target, DataFrame) else spark.range(1).select(F.lit(int(target)).alias("target"))
-    # target_df is a global aggregate: exactly one row, so broadcasting it is bounded.
-    scored = running.join(F.broadcast(target_df), how="inner", on=F.lit(True))
-    summary = scored.agg(
-        F.min(F.when(F.col("pair_count") >= F.col("target"), F.col("band"))).alias("band"),
+    if isinstance(target, DataFrame):
+        # A one-row aggregate used as a scalar subquery.
+        goal = target.select(F.col("target")).scalar()
+    else:
+        goal = F.lit(int(target))
+    summary = running.agg(
+        F.min(F.when(F.col("pair_count") >= goal, F.col("band"))).alias("band"),
         F.max("pair_count").alias("total"),
     )
     picked = summary.join(running, "band", "left")

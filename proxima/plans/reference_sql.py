@@ -332,3 +332,29 @@ SELECT request_id, reason IS NULL AS valid, reason,
        CASE WHEN reason IS NULL AND entry = 'query-b' THEN kv::BIGINT END AS k,
        CASE WHEN reason IS NULL THEN op END AS out_path
 FROM checked"""
+
+_REQUEST_CTES = (
+    RUN_REQUEST_VALIDATION_SQL.split("SELECT request_id, reason IS NULL AS valid")[0]
+    .replace("WITH parsed AS (", ", req_parsed AS (", 1)
+    .replace("FROM parsed)", "FROM req_parsed)", 1)
+)
+RUN_REQUEST_EXECUTION_SQL = PARSED + _REQUEST_CTES + """
+, valid AS (SELECT request_id, entry, ev AS epsilon, CASE WHEN entry = 'query-b' THEN kv::BIGINT END AS k
+            FROM checked WHERE reason IS NULL),
+  reach AS (SELECT max(epsilon) AS e FROM valid),
+  pairs AS (SELECT a.id AS r_id, b.id AS s_id,
+                   min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS distance
+            FROM r a JOIN s b ON b.x BETWEEN a.x - 2 * (SELECT e FROM reach) AND a.x + 2 * (SELECT e FROM reach)
+             AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= (SELECT e FROM reach)
+            GROUP BY a.id, b.id)
+SELECT request_id, entry, epsilon, k,
+       CASE WHEN entry = 'query-a' THEN (SELECT count(*) FROM pairs p WHERE p.distance <= v.epsilon)
+            ELSE (SELECT count(*) FROM (SELECT r_id FROM pairs p WHERE p.distance <= v.epsilon
+                                        GROUP BY r_id HAVING count(*) > v.k)) END AS result
+FROM valid v"""
+RUN_RESULTS_UPSERT_SQL = f"""
+SELECT entry, epsilon, k, result, request_id FROM (
+  SELECT ex.*, row_number() OVER (PARTITION BY ex.entry, ex.epsilon, ex.k
+                                  ORDER BY rq.submitted_at DESC, ex.request_id DESC) AS rn
+  FROM ({RUN_REQUEST_EXECUTION_SQL}) ex JOIN run_requests rq USING (request_id))
+WHERE rn = 1"""

@@ -53,3 +53,13 @@ def test_prototype_counts_row_pairs_on_clean_input(spark):
     s = lines_df(spark, ["ID\tX\tY"] + [f"s{i}\t0.0{i}\t0" for i in range(8)], "s.tsv")
     got = {(row.query, row.r_id): row.value for row in jobs.prototype(r, s, 0.5, 10).collect()}
     assert got == {("A", None): 16, ("B", "a"): 16}
+
+
+def test_negative_k_never_counts_ids_without_pairs(spark, small):
+    r, s = tables.rail_points(spark, small), tables.landmark_points(spark, small)
+    grid = {(row.epsilon, row.k): row.record_count for row in counts.dense_point_count(r, s, [0.003, 0.012], [-1, 0]).collect()}
+    for e in (0.003, 0.012):
+        with_pairs = counts.neighbor_counts(r, s, e).count()
+        assert grid[(e, -1)] == grid[(e, 0)] == with_pairs
+    rows = jobs.dense_points_by_setting(r, s, [(0.003, -1), (0.012, -1)]).collect()
+    assert sum(1 for row in rows if row.epsilon == 0.003) == counts.neighbor_counts(r, s, 0.003).count()
