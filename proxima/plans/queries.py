@@ -1,8 +1,8 @@
 """Named queries over a data set folder.
 
 Each function takes (spark, folder), reads the folder's tables and returns a lazy DataFrame with
-the columns its docstring names. Parameters default to the settings of the original experiments
-(eps 0.003 / 0.006 / 0.008 / 0.012, k 100 / 200) and can be passed by keyword.
+the columns its docstring names. Parameters default to the usual thresholds for these tables (eps 0.003 / 0.006 / 0.008 /
+0.012, k 100 / 200) and can be passed by keyword.
 """
 
 from __future__ import annotations
