@@ -68,3 +68,43 @@ def test_density_clusters(spark):
     got = {r.id: (r.is_core, r.cluster_id) for r in graph.density_clusters(points_df(spark, pts), eps, min_count).collect()}
     assert got == expected
     assert any(v[0] for v in got.values())
+
+
+def _self_pairs(small, table, side):
+    from proxima.plans import reference_sql
+    from tests.compare import duck
+
+    sql = reference_sql.PARSED + f"SELECT DISTINCT r_id, s_id FROM ({reference_sql.matches('3e-3', side, side)})"
+    con = duck(small)
+    pairs = con.sql(sql).fetchall()
+    ids = {row[0] for row in con.sql(reference_sql.PARSED + f"SELECT DISTINCT id FROM {side}").fetchall()}
+    return ids, pairs
+
+
+def test_rail_groups_on_the_tables(spark, small):
+    from proxima.plans import queries
+
+    ids, pairs = _self_pairs(small, "rail_lines", "r")
+    expected = union_find(ids, [(a, b) for a, b in pairs if a != b])
+    got = {r.id: (r.group_id, r.group_size) for r in queries.rail_connected_groups(spark, small).collect()}
+    assert got == expected
+
+
+def test_density_clusters_on_the_tables(spark, small):
+    from proxima.plans import queries
+
+    ids, pairs = _self_pairs(small, "landmark_lines", "s")
+    neighbors = {}
+    for a, b in pairs:
+        neighbors.setdefault(a, set()).add(b)
+    core = {i for i in ids if len(neighbors.get(i, ())) > 20}
+    comp = union_find(core, [(a, b) for a, b in pairs if a in core and b in core and a != b])
+    expected = {}
+    for i in ids:
+        if i in core:
+            expected[i] = (True, comp[i][0])
+        else:
+            near = [comp[b][0] for b in neighbors.get(i, ()) if b in core]
+            expected[i] = (False, min(near) if near else None)
+    got = {r.id: (r.is_core, r.cluster_id) for r in queries.landmark_density_clusters(spark, small).collect()}
+    assert got == expected
