@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxima.functions.text import is_decimal, is_finite, number_value, strip_edges
+from proxima.functions.text import is_decimal, number_value, strip_edges
 
 LINE_COLUMNS = ["src_file", "line_no", "region", "line"]
 POINT_COLUMNS = ["src_file", "line_no", "region", "id", "x", "y"]

@@ -1,7 +1,5 @@
 """The grid distance join against the definition, on hand-made and random points."""
 
-import math
-
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
