@@ -70,3 +70,21 @@ def test_hourly_change_counts_stream_counts_late_events(spark, small):
     got = {tuple(r) for r in change_streams.read_hourly_counts(spark, f"{root}/table").collect()}
     expected = {tuple(r) for r in changes.counts_by_hour(feed).collect()}
     assert got == expected
+
+
+def test_hourly_change_counts_survive_restart(spark, small):
+    from proxima.operators import changes
+    from proxima.streaming import changes as change_streams
+
+    feed = tables.table(spark, small, tables.CHANGES)
+    root = storage.new_run_dir(spark, "t-stream-changes")
+    landing, table, checkpoint = f"{root}/landing", f"{root}/table", f"{root}/checkpoint"
+    ordered = feed.withColumn("part", F.ntile(4).over(Window.orderBy("ingest_time", "change_id")))
+    ordered.where(F.col("part") <= 2).drop("part").coalesce(1).write.parquet(landing)
+    change_streams.hourly_counts(change_streams.change_stream(spark, landing, files_per_trigger=1), table, checkpoint)
+    ordered.where(F.col("part") > 2).drop("part").coalesce(1).write.mode("append").parquet(landing)
+    # A redelivery of some early events arrives after the restart; it must not count again.
+    feed.limit(20).coalesce(1).write.mode("append").parquet(landing)
+    change_streams.hourly_counts(change_streams.change_stream(spark, landing, files_per_trigger=1), table, checkpoint)
+    got = {tuple(r) for r in change_streams.read_hourly_counts(spark, table).collect()}
+    assert got == {tuple(r) for r in changes.counts_by_hour(feed).collect()}
