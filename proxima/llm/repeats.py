@@ -99,7 +99,8 @@ def count_of(spot: Column) -> Column:
 def repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     """(anchor, span, id, spot) of every span whose anchor occurs more than once."""
     every = stored(texts.mapInArrow(_spans(windows), "anchor long, span long, id long, spot long"), "spans")
-    again = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored first, so that the join gets an exchange of its own, which Spark can split at a hot anchor.
+    again = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     return stored(every.join(again, "anchor", "left_semi"), "repeated-spans")
 
 
@@ -110,7 +111,7 @@ def variants(spans: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("id").alias("lowest"), F.min(F.struct("id", "spot")).alias("place")
     )
     kinds = stored(kinds, "span-kinds")
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("n_spans"))
+    several = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n_spans")), "anchor-kinds")
     return kinds.join(several, "anchor")
 
 
