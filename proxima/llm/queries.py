@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxima.llm.substring_dedup import remove_repeated_strings
 from proxima.llm.window_dedup import remove_repeated_passages
 from proxima.llm.work import documents
 
@@ -14,3 +15,10 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     document with a smaller doc_id holds."""
     found = remove_repeated_passages(documents(spark, folder), 50)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) after removing every byte of a string of
+    400 bytes that occurs more than once."""
+    found = remove_repeated_strings(documents(spark, folder), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
