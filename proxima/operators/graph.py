@@ -17,8 +17,6 @@ from proxima import storage
 from proxima.operators.counts import neighbor_counts
 from proxima.operators.join import distance_pairs
 
-MAX_ROUNDS = 64
-
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Undirected edges as (a, b) with a > b, without repeats or self loops."""
@@ -46,21 +44,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(moved.unionByName(own))
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Row count and hash sum of an edge table; both stay the same only when the rows do."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(id, root) of every id in edges(a, b) but the roots themselves; the root is the smallest id
+    that links reach."""
+    storage.shared_dir(edges.sparkSession)
+    current = _normalized(edges).checkpoint()
+    before, now = None, _state(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _state(current)
+    return current.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, group_id, group_size) for every node in nodes(id); edges(a, b) link nodes.
     group_id is the smallest id of the component in binary text order."""
-    spark = nodes.sparkSession
-    storage.shared_dir(spark)
-    current = _normalized(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    root = current.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    root = component_roots(edges)
     labeled = nodes.select("id").distinct().join(root, "id", "left").select(
         "id", F.coalesce(F.col("root"), F.col("id")).alias("group_id")
     )
