@@ -16,11 +16,10 @@ def _dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys and each key's rank; equal keys have equal ranks."""
     order = np.argsort(keys)
     sorted_ = keys[order]
-    steps = np.ones(len(keys), np.int64)
-    steps[0] = 0
+    steps = np.zeros(len(keys), bool)
     steps[1:] = sorted_[1:] != sorted_[:-1]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(steps)
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(steps, dtype=np.int32)
     return order, ranks
 
 
@@ -39,7 +38,7 @@ def matching_statistics(symbols: np.ndarray, starts: np.ndarray, depth: int) ->
     while length < depth and ranks[order[-1]] < n - 1:
         after = np.zeros(n, np.int64)
         after[: max(0, n - length)] = ranks[length:] + 1
-        order, ranks = _dense(ranks * (n + 1) + after)
+        order, ranks = _dense(ranks.astype(np.int64) * (n + 1) + after)
         length *= 2
         levels.append((length, ranks))
     before = np.empty(n, np.int64)

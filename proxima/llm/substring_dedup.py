@@ -18,8 +18,9 @@ from proxima.llm.work import doc_id, stored, texts
 
 #: Bytes of the strings that one index is built over.
 BLOCK = 1 << 19
-#: Different spans of one anchor that are indexed together; the windows of larger groups are counted.
-GROUP = 500
+#: Different spans of one anchor that one index can hold in a task's memory (about 3 MB of strings);
+#: the windows of larger groups are counted.
+GROUP = 4000
 
 
 def _strings(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
