@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxima.llm.ngram_join import near_duplicate_groups
 from proxima.llm.substring_dedup import remove_repeated_strings
 from proxima.llm.window_dedup import remove_repeated_passages
 from proxima.llm.work import documents
@@ -22,3 +23,9 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     400 bytes that occurs more than once."""
     found = remove_repeated_strings(documents(spark, folder), 400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id): documents linked when their sets of 3-word shingles are
+    90 % similar or more."""
+    return near_duplicate_groups(documents(spark, folder), 3, 90)
