@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxima import storage
 from proxima.llm.ngram_join import near_duplicate_groups
+from proxima.llm.sharding import shard_documents
 from proxima.llm.substring_dedup import remove_repeated_strings
+from proxima.llm.token_files import read_tokens, write_tokens
+from proxima.llm.web_archive import read_archives, write_archives
 from proxima.llm.window_dedup import remove_repeated_passages
 from proxima.llm.work import documents
 
@@ -29,3 +35,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents linked when their sets of 3-word shingles are
     90 % similar or more."""
     return near_duplicate_groups(documents(spark, folder), 3, 90)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_bytes, shard) with at most 16 MB of text in a shard."""
+    return shard_documents(documents(spark, folder), 16 << 20)
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) read back from token files of all documents.
+    tokenizer_dir defaults to the environment variable TOKENIZER_DIR."""
+    path = storage.new_run_dir(spark, "tokens")
+    write_tokens(documents(spark, folder), path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) read back from archives of
+    all pages."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    found = read_archives(write_archives(pages, storage.new_run_dir(spark, "archives")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
