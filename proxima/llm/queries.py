@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxima import storage
+from proxima.llm.decontamination import benchmark_matches
+from proxima.llm.mixing import mix_sources
 from proxima.llm.ngram_join import near_duplicate_groups
+from proxima.llm.quality import judge
 from proxima.llm.sharding import shard_documents
 from proxima.llm.substring_dedup import remove_repeated_strings
 from proxima.llm.token_files import read_tokens, write_tokens
+from proxima.llm.toxicity import score_toxicity
 from proxima.llm.web_archive import read_archives, write_archives
 from proxima.llm.window_dedup import remove_repeated_passages
 from proxima.llm.work import documents
@@ -56,3 +60,32 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
     found = read_archives(write_archives(pages, storage.new_run_dir(spark, "archives")))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, item_id, matched_percent, same_values) of documents that hold a benchmark question,
+    as it is or with other numbers, names and units."""
+    return benchmark_matches(documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, distance,
+    kept) of every document."""
+    return judge(documents(spark, folder)).drop("text_hash")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, source, lang, topic, n_tokens, probability, sampled) of every document."""
+    found = mix_sources(documents(spark, folder))
+    return found.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted, evidence) of every document. Labels are learned only where
+    crc32(doc_id) mod 3 is not 1; the other documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(~held_out)
+    found = score_toxicity(documents(spark, folder), labels.select("doc_id", F.col("toxic").alias("label")))
+    return found.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence"
+    )
