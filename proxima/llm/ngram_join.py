@@ -25,9 +25,9 @@ from proxima.operators.graph import component_roots
 
 #: Counters of the table that orders n-grams by frequency. Its size is fixed; a frequent n-gram
 #: stands out in it at any corpus size.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 #: Parts that a set is divided into for the suffix filter.
-PARTS = 32
+PARTS = 64
 
 
 def ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ def _frequencies(rows: DataFrame, n: int) -> np.ndarray:
     """A coarse logarithm of the frequency of the n-grams of each counter."""
     found = rows.select("text").mapInArrow(_counts(n), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     table = found.toArrow()
-    levels = np.zeros(COUNTERS, np.uint64)
+    levels = np.zeros(COUNTERS, np.uint8)
     levels[table.column("counter").to_numpy()] = np.log2(table.column("n").to_numpy()) * 4
     return levels
 
@@ -66,7 +66,8 @@ def _frequencies(rows: DataFrame, n: int) -> np.ndarray:
 def _ordered(data: np.ndarray, offsets: np.ndarray, n: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-grams as keys, rarest first, and their offsets by text."""
     grams, text = ngrams(data, offsets, n)
-    keys = (levels[(grams % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(55)) | (grams >> np.uint64(9))
+    level = levels[(grams % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
+    keys = (level << np.uint64(55)) | (grams >> np.uint64(9))
     order = np.lexsort((keys, text))
     keys, text = keys[order], text[order]
     new = np.ones(len(keys), bool)
@@ -151,10 +152,15 @@ def _similar(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """The pairs that are similar, judged by whole sets; only their documents are read again."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = stored(sets.select("id", "mark").join(ids, "id"), "pair-documents")
+    texts_ = rows.join(needed, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"])
+    grams = stored(texts_.mapInArrow(_sets(n, levels), "id long, grams array<long>"), "pair-sets")
     for side in ("a", "b"):
         pairs = pairs.join(grams.select(F.col("id").alias(side), F.col("grams").alias(f"{side}_grams")), side)
-    return pairs.mapInArrow(_similar(percent), "a long, b long")
+    return stored(pairs.mapInArrow(_similar(percent), "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -175,19 +181,13 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         .select(*same, "first.*"),
         "distinct-sets",
     )
-    index = sets.select("id", "mark", "size", F.posexplode("prefix").alias("at", "gram"))
+    index = sets.select("id", "size", F.posexplode("prefix").alias("at", "gram"))
     common = stored(index.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "common-ngrams")
     index = stored(index.join(common, "gram"), "ngram-index")
-    held = stored(index.select("id", "mark").distinct(), "indexed")
-    grams = stored(
-        rows.join(held, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"]).mapInArrow(_sets(n, levels), "id long, grams array<long>"),
-        "indexed-sets",
-    )
-    index = index.select("gram", "id", "size", "at")
     centre = stored(index.groupBy("gram").agg(F.min(F.struct("at", "id", "size")).alias("c")).select("gram", "c.*"), "centres")
     met = _side(index, "a").join(_side(centre, "b"), "gram").where(F.col("a_id") != F.col("b_id")).where(_may_match(percent))
     tried = stored(_pairs(met, sets, percent), "centre-pairs")
-    links = stored(_verified(tried, grams, percent), "centre-links")
+    links = _verified(tried, sets, rows, n, percent, levels)
 
     group = F.coalesce(F.col("root"), F.col("id"))
     grouped = index.join(stored(component_roots(links), "roots"), "id", "left").withColumn("root", group)
@@ -201,8 +201,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         & ((F.col("b_root") == F.col("b_main")) | (F.col("a_id") < F.col("b_id")))
         & _may_match(percent)
     )
-    rest = _pairs(rest, sets, percent).join(tried, ["a", "b"], "left_anti")
-    links = stored(links.unionByName(_verified(rest, grams, percent)), "links")
+    rest = stored(_pairs(rest, sets, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    links = links.unionByName(_verified(rest, sets, rows, n, percent, levels))
 
     copies = every.where("size > 0").join(sets.select(*same, F.col("id").alias("b")), same)
     linked = links.unionByName(copies.where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b").distinct())
