@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from proxima.llm.hashing import pieces
 from proxima.llm.work import doc_id, texts
 
 BLOCK = 1 << 16
@@ -44,25 +45,61 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
-def _encoder(vocabulary: str) -> Callable[[str], bytes]:
-    """Encodes a text word by word. White space always separates tokens of these vocabularies, so a
+def _encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+    """Encodes texts word by word. White space always separates tokens of these vocabularies, so a
     word's ids do not depend on its neighbours and are computed once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     known: dict[bytes, bytes] = {}
-
-    def encode(text: str) -> bytes:
-        words = text.encode().split()
-        new = [w for w in set(words) if w not in known]
+    ids_of: dict[str, bytes] = {}
+    direct = lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+    # Marks that this vocabulary splits from the word before them, so "end." shares the work of "end".
+    marks = {m: direct(m) for m in ".," if direct(f"ab{m}") == direct("ab") + direct(m)}
+
+    def learn(new: list[bytes]) -> None:
+        """Words of letters go through the tokenizer's own steps many at a time: normalise, split,
+        and look up each different piece once. Any other word is encoded by itself."""
+        parts = {}
+        for word in new:
+            text = word.decode()
+            mark = text[-1] if text[-1] in marks else ""
+            letters = text[: len(text) - len(mark)]
+            if letters.isalpha():
+                parts[word] = letters, mark
+        letters = list({x for x, _ in parts.values()})
+        found: dict[str, bytes] = {}
+        for at in range(0, len(letters), 4096):
+            some = letters[at : at + 4096]
+            text = " ".join(some)
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            split = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+            if len(split) != len(some):
+                found.update((x, direct(x)) for x in some)
+                continue
+            for x, piece in zip(some, split):
+                if piece not in ids_of:
+                    ids_of[piece] = np.array([t.id for t in tokenizer.model.tokenize(piece)], "<u4").tobytes()
+                found[x] = ids_of[piece]
+        ids_of.clear()
+        for word in new:
+            if word in parts:
+                x, mark = parts[word]
+                known[word] = found[x] + marks.get(mark, b"")
+            else:
+                known[word] = direct(word.decode())
+
+    def encode(texts_: list[str]) -> list[bytes]:
+        split = [text.encode().split() for text in texts_]
+        every = set().union(*split)
+        new = [w for w in every if w not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = list(every)
         if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
-        return b"".join(map(known.__getitem__, words))
+            learn(new)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
@@ -90,10 +127,10 @@ def _chunks(vocabulary: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]]
         schema = pa.schema(
             [("part", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int64()), ("docs", longs), ("lengths", longs), ("planes", pa.list_(pa.binary()))]
         )
-        for batch in batches:
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+        for batch, _, _ in pieces(batches):
+            for doc, ids in zip(batch.column("id").to_pylist(), encode(batch.column("text").to_pylist())):
                 docs.append(doc)
-                parts.append(encode(text.as_py()) + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= CHUNK:
                     yield chunk()
