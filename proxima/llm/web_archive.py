@@ -66,7 +66,7 @@ def _packages(folder: str, date: str) -> Callable[[Iterable[pa.RecordBatch]], It
             with package.open(WARC, "w", force_zip64=True) as archive:
                 for batch in batches:
                     for page, url, html, refers_to in zip(*(batch.column(c) for c in ("id", "url", "html", "refers_to"))):
-                        page, address = page.as_py(), " ".join((url.as_py() or f"urn:page:{page.as_py()}").split())
+                        page, address = page.as_py(), "%20".join((url.as_py() or f"urn:page:{page.as_py()}").split())
                         record, digest = _record(page, address, html.as_py().encode(), refers_to.as_py(), date)
                         archive.write(record)
                         place = {"url": address, "digest": f"sha1:{digest}", "offset": at, "length": len(record), "filename": "data.warc.gz"}
@@ -84,8 +84,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     return (package, n_records).
 
     Of the records with equal payloads of least_bytes or more, the one with the largest page_id is
-    a response and the others, if smaller, revisit it. Null html is an empty payload, and a null
-    page_id counts as the smallest.
+    a response and the others, if smaller, revisit it. Null html is an empty payload, a null page_id
+    counts as the smallest, and white space in a URL becomes %20.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(
