@@ -4,7 +4,7 @@ A point's home cell is (floor(x / g), floor(y / g)), rounding toward minus infin
 places one side in its home cell and copies the other side to every cell that its eps-box
 reaches, so each matching row pair meets in exactly one cell and no deduplication is needed.
 
-Cell indexes are clamped to +-2^31 before the floor. Clamping is monotone and never moves two
+The join's cell indexes are clamped to +-2^31 before the floor. Clamping is monotone and never moves two
 points further apart in cell units, so the neighbor relation survives; it only folds far-out
 coordinates (dirty data such as 1e30) into edge cells instead of overflowing a long. Within
 +-2^31 cells the rounding error of x / g stays below 2^-21 cell, which the 2^-20 slack on the
@@ -21,9 +21,14 @@ REACH_SLACK = 2.0**-20
 
 
 def cell_index(coord: Column, cell_size: float) -> Column:
-    """floor(coord / cell_size) as BIGINT, clamped to +-2^31."""
+    """floor(coord / cell_size) as BIGINT; what a BIGINT cannot hold goes to +-2^62."""
     u = coord / F.lit(float(cell_size))
-    return F.floor(F.least(F.greatest(u, F.lit(-CELL_LIMIT)), F.lit(CELL_LIMIT)))
+    return F.floor(F.least(F.greatest(u, F.lit(-float(2**62))), F.lit(float(2**62))))
+
+
+def join_cell(coord: Column, cell_size: float) -> Column:
+    """The cell index that the join uses, clamped to +-2^31 and never null."""
+    return _clamped_floor(coord / F.lit(float(cell_size)))
 
 
 def _clamped_floor(u: Column) -> Column:

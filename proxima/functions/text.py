@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # optional exponent and an optional type suffix d, D, f or F.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
 
-# NaN and infinity in any letter case, optionally signed.
-NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
-
 # A 32-bit integer argument: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -35,12 +32,12 @@ def number_value(text: Column) -> Column:
     Numbers are decimals (optional sign, digits with an optional point, an optional exponent
     and an optional d/D/f/F suffix) and NaN or infinity in any letter case with an optional
     sign. Spark's cast accepts exactly those decimals plus hexadecimal floats, which are
-    refused here by their x, and every spelling of NaN and infinity except '-nan' in its
-    various cases, which is mapped explicitly. A cast is far cheaper than a regular expression.
+    refused here by their x, and every spelling of NaN and infinity except a signed
+    NaN, which is mapped explicitly. A cast is far cheaper than a regular expression.
     """
     cast = F.when(~(text.contains("x") | text.contains("X")), text.try_cast("double"))
-    minus_nan = F.when((F.length(text) == 4) & (F.lower(text) == F.lit("-nan")), F.lit(float("nan")))
-    return F.coalesce(cast, minus_nan)
+    signed_nan = F.when((F.length(text) == 4) & F.lower(text).isin("-nan", "+nan"), F.lit(float("nan")))
+    return F.coalesce(cast, signed_nan)
 
 
 def is_decimal(col: Column) -> Column:
@@ -48,11 +45,6 @@ def is_decimal(col: Column) -> Column:
     return F.coalesce(col.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def is_non_finite_word(col: Column) -> Column:
-    """True when the text spells NaN or an infinity."""
-    return F.coalesce(col.rlike(NON_FINITE_PATTERN), F.lit(False))
-
-
 def is_finite(col: Column) -> Column:
     """True for a double that is neither NaN nor infinite; null gives false."""
     return F.coalesce(~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), F.lit(False))

@@ -9,9 +9,8 @@ Skew: a cell can hold a large share of all points (rail yards, city centres). Ce
 than `salt_block` rows on either side are split: their R rows are spread over `a` salts and
 their S copies over `b` salts, and each side is replicated across the other's salts, so every
 row pair still meets exactly once while no task sees more than about salt_block rows of each
-side. The split plan is a per-cell count aggregate, and only its `max_hot_cells` largest cells
-are broadcast, which bounds the broadcast whatever the data size; cells beyond that bound are
-still joined correctly, just unsplit, with AQE's skew-join handling as the backstop.
+side. The split plan is a per-cell count aggregate that is part of the same lazy query; Spark
+broadcasts it or not by its measured size, so any number of hot cells is split.
 """
 
 from __future__ import annotations
@@ -23,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxima.functions.geometry import point_distance, validate_eps
-from proxima.functions.grid import REACH_SLACK, cell_index, reach_cells
+from proxima.functions.grid import REACH_SLACK, cell_index, join_cell, reach_cells
 from proxima.functions.text import is_finite
 
 DEFAULT_SALT_BLOCK = 20000
-DEFAULT_MAX_HOT_CELLS = 100000
 
 
 def _side(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
@@ -43,14 +41,13 @@ def _finite(df: DataFrame) -> DataFrame:
     return df.where(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
-def _hot_cells(home: DataFrame, reach_home: DataFrame, reach_cells_away: int, block: int, max_hot: int) -> DataFrame:
+def _hot_cells(home: DataFrame, reach_home: DataFrame, reach_cells_away: int, block: int) -> DataFrame:
     """Per hot cell, the salt counts a (home side) and b (reaching side).
 
     Both sides are counted per home cell, one grouped count over N rows. The reaching side's
     counts (one row per occupied cell, not per point) are then spread to the cells within
     reach_cells_away, which bounds from above how many copies land in each cell. Cells over
-    `block` rows on either side are hot; only the max_hot cells with the most work are kept, so
-    the plan that gets broadcast has a fixed size bound."""
+    `block` rows on either side are hot."""
     blk = F.lit(int(block))
     tagged = home.select("cx", "cy", F.lit(1).alias("h")).unionByName(reach_home.select("cx", "cy", F.lit(0).alias("h")))
     counted = tagged.groupBy("cx", "cy").agg(F.sum("h").alias("n_home"), F.sum(F.lit(1) - F.col("h")).alias("n_q"))
@@ -66,13 +63,12 @@ def _hot_cells(home: DataFrame, reach_home: DataFrame, reach_cells_away: int, bl
     stats = counted.select("cx", "cy", "n_home").join(spread, ["cx", "cy"], "full")
     n_home = F.coalesce(F.col("n_home"), F.lit(0))
     n_reach = F.coalesce(F.col("n_reach"), F.lit(0))
-    hot = stats.where((n_home > blk) | (n_reach > blk)).select(
+    return stats.where((n_home > blk) | (n_reach > blk)).select(
         "cx",
         "cy",
         F.greatest(F.ceil(n_home / blk), F.lit(1)).cast("int").alias("a"),
         F.greatest(F.ceil(n_reach / blk), F.lit(1)).cast("int").alias("b"),
     )
-    return hot.orderBy(F.desc(F.col("a") * F.col("b")), "cx", "cy").limit(int(max_hot))
 
 
 def distance_join_rows(
@@ -87,7 +83,6 @@ def distance_join_rows(
     replicate: str = "r",
     salt: bool = True,
     salt_block: int = DEFAULT_SALT_BLOCK,
-    max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """All matching (R row, S row) combinations, repeats kept.
@@ -100,9 +95,8 @@ def distance_join_rows(
     home, reach, home_df, reach_df, reach_home, away = _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate)
 
     if salt and hot is None:
-        hot = _materialized_plan(_hot_cells(home, reach_home, away, salt_block, max_hot_cells))
-    if salt and hot is not None:
-        hot = F.broadcast(hot)
+        hot = _hot_cells(home, reach_home, away, salt_block)
+    if salt:
         home = home.join(hot, ["cx", "cy"], "left")
         reach = reach.join(hot, ["cx", "cy"], "left")
         one = F.lit(1)
@@ -145,15 +139,15 @@ def _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate):
     # Coordinates are finite here, so cells are never null; saying so keeps Catalyst from
     # adding not-null filters to the join branch only, which lets the salt plan and the join
     # share (and reuse) the same scan and shuffle of each side.
-    home = home_df.withColumn("cx", F.coalesce(cell_index(F.col(home_p + "x"), g), F.lit(0))).withColumn(
-        "cy", F.coalesce(cell_index(F.col(home_p + "y"), g), F.lit(0))
+    home = home_df.withColumn("cx", join_cell(F.col(home_p + "x"), g)).withColumn(
+        "cy", join_cell(F.col(home_p + "y"), g)
     )
     reach = reach_cells(
         reach_df.withColumn("x", F.col(reach_p + "x")).withColumn("y", F.col(reach_p + "y")), eps, g
     ).drop("x", "y")
     reach_home = reach_df.select(
-        F.coalesce(cell_index(F.col(reach_p + "x"), g), F.lit(0)).alias("cx"),
-        F.coalesce(cell_index(F.col(reach_p + "y"), g), F.lit(0)).alias("cy"),
+        join_cell(F.col(reach_p + "x"), g).alias("cx"),
+        join_cell(F.col(reach_p + "y"), g).alias("cy"),
     )
     away = math.ceil(eps / g + REACH_SLACK)
     return home, reach, home_df, reach_df, reach_home, away
@@ -169,7 +163,6 @@ def hot_cell_plan(
     cell_factor: float = 2.0,
     replicate: str = "r",
     salt_block: int = DEFAULT_SALT_BLOCK,
-    max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
     salt: bool = True,
     with_distance: bool = False,
     hot: DataFrame | None = None,
@@ -177,20 +170,7 @@ def hot_cell_plan(
     """The salt plan (cx, cy, a, b) of a join of r and s, to share among several joins. It
     takes the join's keyword options; salt, with_distance and hot do not change the plan."""
     home, _, _, _, reach_home, away = _cells(r, s, validate_eps(eps), r_cols, s_cols, cell_factor, replicate)
-    return _hot_cells(home, reach_home, away, salt_block, max_hot_cells)
-
-
-def _materialized_plan(plan: DataFrame) -> DataFrame | None:
-    """Run the salt plan once and keep it as a small local table, or None when no cell is hot.
-
-    The plan holds at most max_hot_cells rows of four numbers, so bringing it to the driver is
-    bounded whatever the data size. Holding it locally lets every join of a query broadcast
-    the same few rows instead of recomputing the plan, and a query without hot cells runs
-    without any salting at all."""
-    rows = plan.collect()
-    if not rows:
-        return None
-    return plan.sparkSession.createDataFrame(rows, "cx BIGINT, cy BIGINT, a INT, b INT")
+    return _hot_cells(home, reach_home, away, salt_block)
 
 
 def _positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -236,8 +216,7 @@ def distance_join(
     s_one, s_many = _positions(s, s_cols)
     s_all = s_one.unionByName(s_many)
     if options.get("salt", True) and options.get("hot") is None:
-        plan = _materialized_plan(hot_cell_plan(r, s, eps, r_cols, s_cols, **options))
-        options = dict(options, hot=plan) if plan is not None else dict(options, salt=False)
+        options = dict(options, hot=hot_cell_plan(r_one.unionByName(r_many), s_all, eps, r_cols, s_cols, **options))
     keys = ["r_" + c for c in r_cols] + ["s_" + c for c in s_cols]
 
     def rows(a: DataFrame, b: DataFrame) -> DataFrame:

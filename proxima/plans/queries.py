@@ -471,7 +471,7 @@ def late_changes(spark: SparkSession, folder: str, lag_seconds: float = 3600.0)
 
 
 def _landmark_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return proximity_stream.line_stream(spark, folder, glob=f"{tables.LANDMARK}.parquet")
+    return proximity_stream.line_stream(spark, tables.stream_path(folder, tables.LANDMARK))
 
 
 def streaming_pair_count(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
@@ -506,7 +506,7 @@ def streaming_change_counts_by_hour(spark: SparkSession, folder: str) -> DataFra
     """(region, window_start, upserts, deletes) from the change feed read as a stream, late
     events up to 48 hours included."""
     root = storage.new_run_dir(spark, "stream-change-counts")
-    stream = change_streams.change_stream(spark, folder, glob=f"{tables.CHANGES}.parquet")
+    stream = change_streams.change_stream(spark, tables.stream_path(folder, tables.CHANGES))
     change_streams.hourly_counts(stream, f"{root}/table", f"{root}/checkpoint")
     return change_streams.read_hourly_counts(spark, f"{root}/table")
 

@@ -21,6 +21,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path for a stream. A stream takes only folders or patterns, and a pattern reads
+    a single file as well as a folder of part files."""
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def rail_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, table_path(folder, RAIL))
 

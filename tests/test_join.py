@@ -80,7 +80,7 @@ def test_join_options_do_not_change_results(spark):
         {},
         {"salt": False},
         {"salt_block": 3},
-        {"salt_block": 3, "max_hot_cells": 2},
+        {"salt_block": 3, "replicate": "s"},
         {"cell_factor": 2.5},
         {"replicate": "s"},
         {"replicate": "s", "salt_block": 5, "cell_factor": 1.7},
