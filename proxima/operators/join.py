@@ -9,8 +9,9 @@ Skew: a cell can hold a large share of all points (rail yards, city centres). Ce
 than `salt_block` rows on either side are split: their R rows are spread over `a` salts and
 their S copies over `b` salts, and each side is replicated across the other's salts, so every
 row pair still meets exactly once while no task sees more than about salt_block rows of each
-side. The split plan is a per-cell count aggregate that is part of the same lazy query; Spark
-broadcasts it or not by its measured size, so any number of hot cells is split.
+side. The split plan is a per-cell count aggregate, computed when the join is built and written to
+the shared folder. Spark then broadcasts it or not by its real size, so any number of hot cells is
+split.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxima import storage
 from proxima.functions.geometry import point_distance, validate_eps
 from proxima.functions.grid import REACH_SLACK, cell_index, join_cell, reach_cells
 from proxima.functions.text import is_finite
@@ -95,7 +97,7 @@ def distance_join_rows(
     home, reach, home_df, reach_df, reach_home, away = _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate)
 
     if salt and hot is None:
-        hot = _hot_cells(home, reach_home, away, salt_block)
+        hot = _stored(_hot_cells(home, reach_home, away, salt_block))
     if salt:
         home = home.join(hot, ["cx", "cy"], "left")
         reach = reach.join(hot, ["cx", "cy"], "left")
@@ -173,6 +175,14 @@ def hot_cell_plan(
     return _hot_cells(home, reach_home, away, salt_block)
 
 
+def _stored(plan: DataFrame) -> DataFrame:
+    """The salt plan as a table that all joins of a query share."""
+    spark = plan.sparkSession
+    path = storage.new_run_dir(spark, "hot-cells")
+    plan.write.parquet(path)
+    return spark.read.schema(plan.schema).parquet(path)
+
+
 def _positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Distinct (cols, x, y) of the finite rows, split into keys seen at exactly one position
     and keys seen at several.
@@ -216,7 +226,7 @@ def distance_join(
     s_one, s_many = _positions(s, s_cols)
     s_all = s_one.unionByName(s_many)
     if options.get("salt", True) and options.get("hot") is None:
-        options = dict(options, hot=hot_cell_plan(r_one.unionByName(r_many), s_all, eps, r_cols, s_cols, **options))
+        options = dict(options, hot=_stored(hot_cell_plan(r, s, eps, r_cols, s_cols, **options)))
     keys = ["r_" + c for c in r_cols] + ["s_" + c for c in s_cols]
 
     def rows(a: DataFrame, b: DataFrame) -> DataFrame:
