@@ -3,7 +3,7 @@ far-out coordinates, and tables of several files."""
 
 import pytest
 
-from helpers import lines_df, points_df
+from tests.helpers import lines_df, points_df
 from proxima.operators import cells
 from proxima.operators.join import distance_join_rows, distance_pairs
 from proxima.plans import jobs, queries
