@@ -20,7 +20,9 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PIECE
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with the column's bytes and the rows' offsets in them; a null is an
     empty text."""
     for batch in batches:
@@ -35,7 +37,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         row = 0
         while row < len(texts):
-            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + PIECE, "right")) - 1)
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
             yield batch.slice(row, stop - row), whole[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
             row = stop
 

@@ -9,11 +9,14 @@ Spark can, and a lost task leaves nothing behind.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +29,8 @@ BLOCK = 1 << 16
 CHUNK = 4 * BLOCK
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Bytes of text whose words are told apart at once.
+TEXT = 4 << 20
 
 CHUNK_SCHEMA = "part int, chunk int, n_ids long, docs array<long>, lengths array<long>, planes array<binary>"
 
@@ -45,61 +50,74 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
-def _encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+def _encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
     """Encodes texts word by word. White space always separates tokens of these vocabularies, so a
     word's ids do not depend on its neighbours and are computed once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
-    known: dict[bytes, bytes] = {}
-    ids_of: dict[str, bytes] = {}
-    direct = lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-    # Marks that this vocabulary splits from the word before them, so "end." shares the work of "end".
-    marks = {m: direct(m) for m in ".," if direct(f"ab{m}") == direct("ab") + direct(m)}
-
-    def learn(new: list[bytes]) -> None:
-        """Words of letters go through the tokenizer's own steps many at a time: normalise, split,
-        and look up each different piece once. Any other word is encoded by itself."""
-        parts = {}
-        for word in new:
-            text = word.decode()
-            mark = text[-1] if text[-1] in marks else ""
-            letters = text[: len(text) - len(mark)]
-            if letters.isalpha():
-                parts[word] = letters, mark
-        letters = list({x for x, _ in parts.values()})
+    known: dict[str, bytes] = {}
+    # Where a vocabulary marks the last token of a word, many words can go through one call.
+    suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode_each(some: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    def encode_letters(some: list[str]) -> list[bytes]:
+        """Words of letters only, each of which has at least one last token."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+        if len(ends) != len(some):
+            return encode_each(some)
+        data = ids.tobytes()
+        return [data[i:k] for i, k in zip([0, *ends], ends)]
+
+    def learn(new: list[str]) -> None:
+        stems = [word.rstrip(".,") for word in new]
+        tails = list({word[len(stem) :] for word, stem in zip(new, stems)})
+        alone = dict(zip(tails, encode_each(tails)))
+        # Tails that the vocabulary splits from the word before them, so "end." shares the work of "end".
+        joined = dict(zip(tails, encode_each(["ab" + tail for tail in tails])))
+        apart = {tail for tail in tails if joined[tail] == joined.get("", encode_each(["ab"])[0]) + alone[tail]}
+        # Normalised, some letters end in a mark, which a tail would join.
+        whole = lambda stem: stem.isalpha() and (stem.isascii() or unicodedata.normalize("NFC", stem).lower().isalpha())
+        letters = list({stem for word, stem in zip(new, stems) if word[len(stem) :] in apart and whole(stem)})
         found: dict[str, bytes] = {}
         for at in range(0, len(letters), 4096):
             some = letters[at : at + 4096]
-            text = " ".join(some)
-            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            split = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
-            if len(split) != len(some):
-                found.update((x, direct(x)) for x in some)
-                continue
-            for x, piece in zip(some, split):
-                if piece not in ids_of:
-                    ids_of[piece] = np.array([t.id for t in tokenizer.model.tokenize(piece)], "<u4").tobytes()
-                found[x] = ids_of[piece]
-        ids_of.clear()
-        for word in new:
-            if word in parts:
-                x, mark = parts[word]
-                known[word] = found[x] + marks.get(mark, b"")
+            found.update(zip(some, encode_letters(some)))
+        others = []
+        for word, stem in zip(new, stems):
+            tail = word[len(stem) :]
+            if stem in found and tail in apart:
+                known[word] = found[stem] + alone[tail]
             else:
-                known[word] = direct(word.decode())
-
-    def encode(texts_: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts_]
-        every = set().union(*split)
-        new = [w for w in every if w not in known]
+                others.append(word)
+        known.update(zip(others, encode_each(others)))
+
+    def encode(texts_: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts_)
+        coded = split.flatten().dictionary_encode()
+        every = coded.dictionary.to_pylist()
+        new = [word for word in every if word not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = list(every)
+            new = every
         if new:
             learn(new)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        found = [known[word] for word in every]
+        # The ids of all words in a row, then those of each text as a slice.
+        places = np.cumsum([0, *map(len, found)])
+        sizes, order = np.diff(places) // 4, coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        ids = np.frombuffer(b"".join(found), "<u4")
+        data = ids[np.arange(ends[-1]) + np.repeat(places[order] // 4 - ends[:-1], sizes[order])].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [data[i:k] for i, k in zip(bounds, bounds[1:])]
 
     return encode
 
@@ -127,8 +145,8 @@ def _chunks(vocabulary: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]]
         schema = pa.schema(
             [("part", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int64()), ("docs", longs), ("lengths", longs), ("planes", pa.list_(pa.binary()))]
         )
-        for batch, _, _ in pieces(batches):
-            for doc, ids in zip(batch.column("id").to_pylist(), encode(batch.column("text").to_pylist())):
+        for batch, _, _ in pieces(batches, size=TEXT):
+            for doc, ids in zip(batch.column("id").to_pylist(), encode(batch.column("text"))):
                 docs.append(doc)
                 parts.append(ids + end)
                 size += len(parts[-1]) // 4
