@@ -13,6 +13,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from proxima.llm.work import doc_id, texts
 
 BLOCK = 1 << 16
 CHUNK = 4 * BLOCK
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Bytes of text whose words are told apart at once.
 TEXT = 4 << 20
@@ -50,9 +51,11 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+@lru_cache(1)
 def _encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
     """Encodes texts word by word. White space always separates tokens of these vocabularies, so a
-    word's ids do not depend on its neighbours and are computed once."""
+    word's ids do not depend on its neighbours and are computed once. Later tasks of a Python worker
+    go on with the words that it knows."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
