@@ -1,8 +1,10 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders. Windows of
-template tokens of the benchmark are joined with those of all documents by hash. Then the slots are
-checked: one value of the question must always stand for one value of the document.
+template tokens of the benchmark are joined with those of all documents by hash. Matching windows are
+grouped by where the question would begin in the document, and the slots are checked in each of these
+alignments: one value of the question must always stand for one value of the document. So neither a
+variant nearby nor a template that repeats within itself hides a copy.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxima.llm.work import stored
+from proxima.llm.work import LOWEST, doc_id, stored
 
 #: Placeholders. Every number becomes the first, so the others stand for nothing else.
 NUMBER, NAME, UNIT = "0", "1", "2"
@@ -21,6 +23,12 @@ UNITS = (
 )
 #: Benchmark windows up to which they are broadcast, about 100 MB; beyond, the join shuffles.
 BROADCAST = 2_000_000
+#: Alignments are tried exactly, with words added or left out up to half of the wider reaches, and over
+#: the whole document.
+REACHES = (1, 8, 64)
+#: Words of a question, or all if it has fewer, that must be in a copy with other values. Numbers in a
+#: row alone are no question.
+LEAST_WORDS = 4
 
 
 def template(text: Column) -> Column:
@@ -49,46 +57,68 @@ def _windows(rows: DataFrame, width: int, at: str) -> DataFrame:
     return rows.select(*kept, F.posexplode(window).alias(at, "window"))
 
 
+def _alignments() -> Column:
+    """The groups (reach, start) that a window at doc_at and item_at belongs to. Those of a reach
+    overlap by half, so shifts below half of it never fall between two groups."""
+    start = F.col("doc_at") - F.col("item_at")
+    groups = [(0, F.lit(0).cast("long"))]
+    for reach in REACHES:
+        groups += [(reach, 2 * F.floor((start + half) / reach) + int(half > 0)) for half in sorted({0, reach // 2})]
+    return F.array(*[F.struct(F.lit(reach).alias("reach"), at.alias("start")) for reach, at in groups])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, percent: int = 50) -> DataFrame:
     """(doc_id, item_id, matched_percent, same_values) for each document that holds a question.
 
-    A question is held when percent % of its template windows of width tokens or more are in the
-    document with consistent slots. same_values is false where numbers, names or units differ.
-    Questions below width tokens and null or empty texts match nothing; repeated rows give one
-    result. docs needs doc_id and text, benchmark item_id and text.
+    A question is held when one alignment has percent % of its template windows of width tokens or
+    more with consistent slots. same_values is false where numbers, names or units differ in every
+    such alignment. Questions below width tokens and null or empty texts match nothing; repeated rows
+    give one result. docs needs doc_id and text, benchmark item_id and text.
     """
-    items = benchmark.select("item_id", F.col("text").alias("item_text")).where(F.col("item_id").isNotNull()).distinct()
-    windows = stored(_windows(items.select("item_id", template(F.col("item_text")).alias("template")), width, "item_at"), "item-windows")
-    sizes = windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
+    items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_id is not null").distinct()
+    asked = stored(
+        items.select("item_id", F.xxhash64("item_id", "item_text").alias("item"), tokens(F.col("item_text")).alias("theirs"), template(F.col("item_text")).alias("template")),
+        "items",
+    )
+    windows = stored(_windows(asked.select("item", "template"), width, "item_at"), "item-windows")
+    sizes = asked.select("item", (F.size("template") - width + 1).alias("n_windows"))
     keys = windows.select("window").distinct()
     if windows.count() <= BROADCAST:
         keys = F.broadcast(keys)
-    own = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text").where(F.length("text") > 0)
-    found = _windows(own.select("doc_id", "mark", template(F.col("text")).alias("template")), width, "doc_at")
+    own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("id"), F.xxhash64("text").alias("mark"), "text").where(F.length("text") > 0)
+    found = _windows(own.select("id", "mark", template(F.col("text")).alias("template")), width, "doc_at")
     found = stored(found.join(keys, "window", "left_semi").distinct(), "found-windows")
     pairs = found.join(windows, "window")
-    line = ["doc_id", "mark", "item_id"]
-    close = pairs.groupBy(*line).agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item_id")
-    close = stored(close.where(100 * F.col("n_found") >= percent * F.col("n_windows")), "close-items")
+    line = ["id", "mark", "item"]
+    enough = 100 * F.col("n_found") >= percent * F.col("n_windows")
+    close = pairs.groupBy(*line).agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item").where(enough)
+    close = stored(close.select(*line, "n_windows"), "close-items")
+
+    group = [*line, "n_windows", "reach", "start"]
+    near = stored(pairs.join(close, line).select(*line, "n_windows", "doc_at", "item_at", F.inline(_alignments())), "aligned-windows")
+    aligned = near.groupBy(*group).agg(F.countDistinct("item_at").alias("n_found")).where(enough)
+    places = near.join(aligned, group).select(*group, "n_found", "doc_at", "item_at", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("k"))
+    places = places.select(*group, "n_found", (F.col("doc_at") + F.col("k")).alias("doc_at"), (F.col("item_at") + F.col("k")).alias("item_at")).distinct()
 
     # Only texts of these pairs are needed again, for the values in their slots.
-    texts = own.join(close.select("doc_id", "mark").distinct(), ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
-    texts = texts.select("doc_id", "mark", tokens(F.col("text")).alias("doc_tokens"), template(F.col("text")).alias("doc_template"))
-    asked = items.groupBy("item_id").agg(F.min("item_text").alias("item_text")).select("item_id", tokens(F.col("item_text")).alias("item_tokens"))
-    shifts = pairs.join(close.select(*line), line, "left_semi").select(*line, F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("k"), "doc_at", "item_at")
-    places = shifts.select(*line, (F.col("doc_at") + F.col("k")).alias("doc_at"), (F.col("item_at") + F.col("k")).alias("item_at")).distinct()
-    slots = places.join(texts, ["doc_id", "mark"]).join(asked, "item_id").select(
-        *line,
-        F.get("doc_template", F.col("doc_at")).alias("kind"),
-        F.get("doc_tokens", F.col("doc_at")).alias("mine"),
-        F.get("item_tokens", F.col("item_at")).alias("theirs"),
-    )
-    slots = slots.where(F.col("kind").contains(NUMBER) | F.col("kind").isin(NAME, UNIT)).distinct()
-    checked = slots.groupBy(*line).agg(
-        F.count("*").alias("values"), F.countDistinct("theirs").alias("distinct"), F.min(F.col("mine") == F.col("theirs")).alias("same")
+    texts = own.join(close.select("id", "mark").distinct(), ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"])
+    texts = texts.select("id", "mark", tokens(F.col("text")).alias("mine"))
+    is_slot = lambda kind: kind.contains(NUMBER) | kind.isin(NAME, UNIT)
+    words = F.size(F.filter("template", lambda kind: ~is_slot(kind)))
+    asked = asked.select("item", "item_id", "theirs", "template", F.least(words, F.lit(LEAST_WORDS)).alias("least_words"))
+    values = places.join(texts, ["id", "mark"]).join(asked, "item").select(
+        *group, "n_found", "item_id", "least_words", "item_at",
+        is_slot(F.get("template", F.col("item_at"))).alias("slot"),
+        F.get("mine", F.col("doc_at")).alias("mine"),
+        F.get("theirs", F.col("item_at")).alias("theirs"),
     )
-    result = close.join(checked, line, "left").where(F.coalesce(F.col("values") == F.col("distinct"), F.lit(True)))
-    return result.groupBy("doc_id", "item_id").agg(
-        F.max(F.floor(100 * F.col("n_found") / F.col("n_windows"))).alias("matched_percent"),
-        F.max(F.coalesce("same", F.lit(True))).alias("same_values"),
+    checked = values.groupBy(*group, "n_found", "item_id", "least_words").agg(
+        F.countDistinct(F.when(F.col("slot"), F.struct("theirs", "mine"))).alias("values"),
+        F.countDistinct(F.when(F.col("slot"), F.col("theirs"))).alias("distinct"),
+        F.countDistinct(F.when(~F.col("slot"), F.col("item_at"))).alias("words"),
+        F.coalesce(F.min(F.when(F.col("slot"), F.col("mine") == F.col("theirs"))), F.lit(True)).alias("same"),
     )
+    held = checked.where("values = distinct and (same or (words > 0 and words >= least_words))")
+    return held.groupBy("id", "item_id").agg(
+        F.max(F.floor(100 * F.col("n_found") / F.col("n_windows"))).alias("matched_percent"), F.max("same").alias("same_values")
+    ).select(doc_id(), "item_id", "matched_percent", "same_values")

@@ -43,3 +43,18 @@ def test_changed_slots_are_found_if_consistent(spark):
     got = {(row.doc_id, row.item_id): row.same_values for row in benchmark_matches(docs, items).collect()}
     assert got == {(0, 7): True, (1, 7): False}
     assert benchmark_matches(docs.limit(0), items).count() == 0
+
+
+def matches(spark, texts, questions):
+    docs = frame(spark, [(i, text, "en", "s", "x", 1) for i, text in enumerate(texts)])
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id LONG, text STRING")
+    return {(row.doc_id, row.item_id): row.same_values for row in benchmark_matches(docs, items).collect()}
+
+
+def test_copies_are_found_beside_variants_and_in_repeating_templates(spark):
+    # Made-up questions and documents for this test.
+    primes = "the sequence 2, 3, 5, 7, 11, 13, 17, 19, 23, 29"
+    variant = QUESTION.replace("12", "47").replace("Anna", "Bertha")
+    longer = QUESTION.replace("and then", "and then after a long while")
+    texts = [f"{QUESTION}. {variant}.", f"look at {primes} here", "a table: " + " ".join(str(i * i) for i in range(40)), longer]
+    assert matches(spark, texts, [QUESTION, primes]) == {(0, 0): True, (1, 1): True, (3, 0): True}
