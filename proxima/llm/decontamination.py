@@ -21,6 +21,23 @@ UNITS = (
     "mm|cm|m|km|inch|inches|feet|ft|yards|miles|mg|g|kg|lb|lbs|pounds|ounces|ml|l|liters|litres|gallons|"
     "seconds|minutes|hours|days|weeks|months|years|percent|cents|dollars|euros|usd|eur|degrees|mph|kmh"
 )
+#: Words that open sentences and are no names there.
+OPENERS = (
+    "About|After|All|Also|An|And|Another|Are|As|Assume|At|Because|Before|Both|But|By|Calculate|Can|Choose|Compute|Consider|"
+    "Could|Describe|Determine|Did|Do|Does|During|Each|Either|Estimate|Every|Evaluate|Explain|Find|First|For|From|Given|Had|"
+    "Has|Have|He|Her|Here|His|How|However|If|In|Into|Is|It|Its|Let|List|Many|More|Most|My|Name|Next|No|Not|Now|Of|On|Once|"
+    "One|Only|Or|Other|Our|Over|Prove|Round|Select|She|Should|Show|Simplify|Since|So|Solve|Some|Suppose|That|The|Their|"
+    "Then|There|These|They|This|Those|Though|To|Today|Two|Under|Until|Use|Using|Was|We|Were|What|When|Where|Which|While|Who|"
+    "Whose|Why|With|Without|Would|Write|Yesterday|You|Your"
+)
+#: Capitalised words are names inside a sentence, after a small letter or comma, and elsewhere unless
+#: they are openers. Words all in capitals are names only inside a sentence.
+NAMES = (
+    r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:(?<=[\p{Ll},] )\p{Lu}\p{L}+"
+    rf"|(?!(?:{OPENERS})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\p{{L}}*)"
+)
+#: Stands for the decimal point in tokens, so that no number is split there.
+POINT = "\u066b"
 #: Benchmark windows up to which they are broadcast, about 100 MB; beyond, the join shuffles.
 BROADCAST = 2_000_000
 #: Alignments are tried exactly, with words added or left out up to half of the wider reaches, and over
@@ -32,20 +49,20 @@ LEAST_WORDS = 4
 
 
 def template(text: Column) -> Column:
-    """Lower-case tokens with placeholders. Each is one run of letters and digits of the text, so it
-    lines up with tokens()."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{N}+", NUMBER)
+    """Lower-case tokens with placeholders, in line with tokens()."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{N}+(?:,\p{N}{3}(?!\p{N})|[.\u066b]\p{N}+)*", NUMBER)
     text = F.regexp_replace(text, rf"(?i)(?<=0 )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
-    # A capital after a small letter or comma is inside a sentence and starts a name.
-    return _split(F.lower(F.regexp_replace(text, r"(?<=[\p{Ll},] )\p{Lu}[\p{L}]+", NAME)))
+    return _split(F.lower(F.regexp_replace(text, NAMES, NAME)))
 
 
 def tokens(text: Column) -> Column:
-    return _split(F.lower(F.coalesce(text, F.lit(""))))
+    """Lower-case runs of letters and digits. A number with separators is one, without its commas."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{N}),(?=\p{N}{3}(?!\p{N}))", "")
+    return _split(F.lower(F.regexp_replace(text, r"(?<=\p{N})\.(?=\p{N})", POINT)))
 
 
 def _split(text: Column) -> Column:
-    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda x: x != "")
+    return F.filter(F.split(text, rf"[^\p{{L}}\p{{N}}{POINT}]+"), lambda x: x != "")
 
 
 def _windows(rows: DataFrame, width: int, at: str) -> DataFrame:

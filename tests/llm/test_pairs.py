@@ -1,6 +1,6 @@
 import pytest
 
-from proxima.llm.decontamination import benchmark_matches
+from proxima.llm.decontamination import benchmark_matches, template, tokens
 from proxima.llm.ngram_join import near_duplicate_groups
 from samples import documents, frame
 
@@ -58,3 +58,17 @@ def test_copies_are_found_beside_variants_and_in_repeating_templates(spark):
     longer = QUESTION.replace("and then", "and then after a long while")
     texts = [f"{QUESTION}. {variant}.", f"look at {primes} here", "a table: " + " ".join(str(i * i) for i in range(40)), longer]
     assert matches(spark, texts, [QUESTION, primes]) == {(0, 0): True, (1, 1): True, (3, 0): True}
+
+
+def test_names_that_open_sentences_and_separated_numbers_are_slots(spark):
+    # Made-up questions and documents for this test.
+    tom = "Tom has 5 apples. Tom gives 2 apples to his sister. Tom then buys 7 pears. How many fruits does he have?"
+    price = "A red house was sold for 1,000 coins, then for 3.5 times as much, and at last for 20 coins less"
+    texts = [tom.replace("Tom", "Maria"), price.replace("1,000", "90").replace("3.5", "4"), price.replace("1,000", "1000")]
+    assert matches(spark, texts, [tom, price]) == {(0, 0): False, (1, 1): False, (2, 1): True}
+
+
+def test_templates_line_up_with_tokens(spark):
+    odd = ["1,000.5,250 1,2345 a1.2b 3.x .5 2,3,5", "McDonald's Anna5 iPhone USA, USA The-End Ab.Cd", "5 kg 6 km2 7.5 miles", "Ä. Österreich x٫5 ½.2"]
+    rows = frame(spark, [row for row in documents()] + [(i, text, None, None, None, None) for i, text in enumerate(odd)])
+    assert rows.where("text is not null").select(template(rows.text).alias("a"), tokens(rows.text).alias("b")).where("size(a) != size(b)").collect() == []
