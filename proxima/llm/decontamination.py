@@ -9,6 +9,8 @@ variant nearby nor a template that repeats within itself hides a copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ NAMES = (
     r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:(?<=[\p{Ll},] )\p{Lu}\p{L}+"
     rf"|(?!(?:{OPENERS})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\p{{L}}*)"
 )
+#: Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
 #: Stands for the decimal point in tokens, so that no number is split there.
 POINT = "\u066b"
 #: Benchmark windows up to which they are broadcast, about 100 MB; beyond, the join shuffles.
@@ -50,28 +54,37 @@ LEAST_WORDS = 4
 
 def template(text: Column) -> Column:
     """Lower-case tokens with placeholders, in line with tokens()."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{N}+(?:,\p{N}{3}(?!\p{N})|[.\u066b]\p{N}+)*", NUMBER)
+    text = F.regexp_replace(_spaced(text), r"\p{N}+(?:,\p{N}{3}(?!\p{N})|[.\u066b]\p{N}+)*", NUMBER)
     text = F.regexp_replace(text, rf"(?i)(?<=0 )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
     return _split(F.lower(F.regexp_replace(text, NAMES, NAME)))
 
 
 def tokens(text: Column) -> Column:
-    """Lower-case runs of letters and digits. A number with separators is one, without its commas."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{N}),(?=\p{N}{3}(?!\p{N}))", "")
+    """Lower-case runs of letters and digits, and single characters of scripts without spaces. A number
+    with separators is one, without its commas."""
+    text = F.regexp_replace(_spaced(text), r"(?<=\p{N}),(?=\p{N}{3}(?!\p{N}))", "")
     return _split(F.lower(F.regexp_replace(text, r"(?<=\p{N})\.(?=\p{N})", POINT)))
 
 
+def _spaced(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+
+
 def _split(text: Column) -> Column:
     return F.filter(F.split(text, rf"[^\p{{L}}\p{{N}}{POINT}]+"), lambda x: x != "")
 
 
-def _windows(rows: DataFrame, width: int, at: str) -> DataFrame:
-    """rows(..., template) as (..., at, window), one for each window."""
+def _windows(rows: DataFrame, widths: list[int], at: str) -> DataFrame:
+    """rows(..., template) as (..., at, window), one for each window of each width."""
     n = F.size("template")
-    starts = F.when(n >= width, F.sequence(F.lit(0), n - width)).otherwise(F.array().cast("array<int>"))
-    window = F.transform(starts, lambda i: F.xxhash64(*[F.get("template", i + k) for k in range(width)]))
+
+    def of(width: int) -> Column:
+        starts = F.when(n >= width, F.sequence(F.lit(0), n - width)).otherwise(F.array().cast("array<int>"))
+        window = lambda i: F.xxhash64(*[F.get("template", i + k) for k in range(width)])
+        return F.transform(starts, lambda i: F.struct(i.alias(at), window(i).alias("window")))
+
     kept = [c for c in rows.columns if c != "template"]
-    return rows.select(*kept, F.posexplode(window).alias(at, "window"))
+    return rows.select(*kept, F.inline(F.concat(*map(of, widths))))
 
 
 def _alignments() -> Column:
@@ -89,32 +102,36 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, per
 
     A question is held when one alignment has percent % of its template windows of width tokens or
     more with consistent slots. same_values is false where numbers, names or units differ in every
-    such alignment. Questions below width tokens and null or empty texts match nothing; repeated rows
-    give one result. docs needs doc_id and text, benchmark item_id and text.
+    such alignment. A question below width tokens is one window, too little to know it by with other
+    values, so it is held only with its own. Null and empty texts match nothing; repeated rows give one
+    result. docs needs doc_id and text, benchmark item_id and text.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_id is not null").distinct()
     asked = stored(
         items.select("item_id", F.xxhash64("item_id", "item_text").alias("item"), tokens(F.col("item_text")).alias("theirs"), template(F.col("item_text")).alias("template")),
         "items",
     )
-    windows = stored(_windows(asked.select("item", "template"), width, "item_at"), "item-windows")
-    sizes = asked.select("item", (F.size("template") - width + 1).alias("n_windows"))
+    wide = F.least(F.size("template"), F.lit(width)).alias("wide")
+    widths = sorted(row.wide for row in asked.select(wide).where("wide > 0").distinct().collect()) or [width]
+    windows = [_windows(asked.where(wide == w).select("item", "template"), [w], "item_at") for w in widths]
+    windows = stored(reduce(DataFrame.unionByName, windows), "item-windows")
+    sizes = asked.select("item", wide, (F.size("template") - wide + 1).alias("n_windows"))
     keys = windows.select("window").distinct()
     if windows.count() <= BROADCAST:
         keys = F.broadcast(keys)
     own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("id"), F.xxhash64("text").alias("mark"), "text").where(F.length("text") > 0)
-    found = _windows(own.select("id", "mark", template(F.col("text")).alias("template")), width, "doc_at")
+    found = _windows(own.select("id", "mark", template(F.col("text")).alias("template")), widths, "doc_at")
     found = stored(found.join(keys, "window", "left_semi").distinct(), "found-windows")
     pairs = found.join(windows, "window")
     line = ["id", "mark", "item"]
     enough = 100 * F.col("n_found") >= percent * F.col("n_windows")
     close = pairs.groupBy(*line).agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item").where(enough)
-    close = stored(close.select(*line, "n_windows"), "close-items")
+    close = stored(close.select(*line, "n_windows", "wide"), "close-items")
 
-    group = [*line, "n_windows", "reach", "start"]
-    near = stored(pairs.join(close, line).select(*line, "n_windows", "doc_at", "item_at", F.inline(_alignments())), "aligned-windows")
+    group = [*line, "n_windows", "wide", "reach", "start"]
+    near = stored(pairs.join(close, line).select(*line, "n_windows", "wide", "doc_at", "item_at", F.inline(_alignments())), "aligned-windows")
     aligned = near.groupBy(*group).agg(F.countDistinct("item_at").alias("n_found")).where(enough)
-    places = near.join(aligned, group).select(*group, "n_found", "doc_at", "item_at", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("k"))
+    places = near.join(aligned, group).select(*group, "n_found", "doc_at", "item_at", F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("k"))
     places = places.select(*group, "n_found", (F.col("doc_at") + F.col("k")).alias("doc_at"), (F.col("item_at") + F.col("k")).alias("item_at")).distinct()
 
     # Only texts of these pairs are needed again, for the values in their slots.
@@ -135,7 +152,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, per
         F.countDistinct(F.when(~F.col("slot"), F.col("item_at"))).alias("words"),
         F.coalesce(F.min(F.when(F.col("slot"), F.col("mine") == F.col("theirs"))), F.lit(True)).alias("same"),
     )
-    held = checked.where("values = distinct and (same or (words > 0 and words >= least_words))")
+    held = checked.where(f"values = distinct and (same or (wide = {width} and words > 0 and words >= least_words))")
     return held.groupBy("id", "item_id").agg(
         F.max(F.floor(100 * F.col("n_found") / F.col("n_windows"))).alias("matched_percent"), F.max("same").alias("same_values")
     ).select(doc_id(), "item_id", "matched_percent", "same_values")

@@ -69,6 +69,13 @@ def test_names_that_open_sentences_and_separated_numbers_are_slots(spark):
 
 
 def test_templates_line_up_with_tokens(spark):
-    odd = ["1,000.5,250 1,2345 a1.2b 3.x .5 2,3,5", "McDonald's Anna5 iPhone USA, USA The-End Ab.Cd", "5 kg 6 km2 7.5 miles", "Ä. Österreich x٫5 ½.2"]
+    odd = ["1,000.5,250 1,2345 a1.2b 3.x .5 2,3,5", "McDonald's Anna5 iPhone USA, USA The-End Ab.Cd", "5 kg 6 km2 7.5 miles", "Ä. Österreich x٫5 ½.2", "有1,000个Anna苹果 ภาษาไทย5.5"]
     rows = frame(spark, [row for row in documents()] + [(i, text, None, None, None, None) for i, text in enumerate(odd)])
     assert rows.where("text is not null").select(template(rows.text).alias("a"), tokens(rows.text).alias("b")).where("size(a) != size(b)").collect() == []
+
+
+def test_short_questions_and_scripts_without_spaces_are_found(spark):
+    # Made-up questions and documents for this test.
+    capital, chinese, thai = "What is the capital of France?", "小明有12个苹果,他给了妹妹3个,还剩几个?", "เมืองหลวงของประเทศไทยคืออะไร"
+    texts = [f"Quiz. {capital} Paris.", capital.replace("France", "Spain"), f"问题:{chinese}答案", chinese.replace("12", "15"), f"ถาม{thai}ตอบ", "小明有一本书"]
+    assert matches(spark, texts, [capital, chinese, thai]) == {(0, 0): True, (2, 1): True, (3, 1): False, (4, 2): True}
