@@ -20,7 +20,8 @@ RESOLUTION = (0.1, 0.35, 0.35, 0.5, 0.5)
 #: Share of a group that its estimate is taken from, and the factor that makes the scatter of that
 #: share of a normal distribution in five dimensions equal to the whole's.
 CORE, CONSISTENCY = 0.75, 1.41
-#: Groups with fewer documents are judged with their language, then with all documents.
+#: Groups with fewer documents are held against all documents of their language, or of every language
+#: if that has fewer too.
 LEAST_GROUP = 100
 
 
@@ -107,7 +108,7 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, cut:
 
     base_failed: fewer than least_words words, or more than most_repeated % of them in repeated
     windows. The others are judged by squared distance from the estimate of their language and
-    source, found in steps rounds of keeping the nearest three quarters; over cut they are rejected.
+    source, or of a wider group for small sources (see LEAST_GROUP), found in steps rounds of keeping the nearest three quarters; over cut they are rejected.
     Null languages and sources are groups of their own. Documents that fail a base rule have a null
     distance. Columns of docs that bear one of the new names are replaced.
     """
@@ -117,19 +118,23 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, cut:
     every = every.withColumn("base_failed", failed)
     text = [c for c in ("text",) if c in docs.columns]
     small = stored(every.select("doc_id", "lang", "source", *new[:6], F.xxhash64(*text).alias("text_hash")), "statistics")
-    key = lambda *c: F.to_json(F.struct(*c)) if c else F.lit("")
+    key = lambda *c: F.to_json(F.struct(*c), {"ignoreNullFields": "false"}) if c else F.lit("")
     names = small.groupBy("lang", "source").agg(F.sum((~F.col("base_failed")).cast("long")).alias("n"))
     by_lang = names.groupBy("lang").agg(F.sum("n").alias("n_lang"))
     names = names.alias("a").join(by_lang.alias("b"), F.col("a.lang").eqNullSafe(F.col("b.lang"))).select(
         "a.lang",
         "a.source",
+        F.array(key("a.lang", "a.source"), key("a.lang"), key()).alias("member_of"),
         F.when(F.col("n") >= LEAST_GROUP, key("a.lang", "a.source")).when(F.col("n_lang") >= LEAST_GROUP, key("a.lang")).otherwise(key()).alias("group"),
     )
     names = stored(names, "groups")
-    known = small.alias("s").join(
-        names.alias("g"), F.col("s.lang").eqNullSafe(F.col("g.lang")) & F.col("s.source").eqNullSafe(F.col("g.source"))
+    # Estimates come from all members of a group, also from those that are judged by a closer one.
+    members = names.select("lang", "source", F.explode("member_of").alias("group")).join(names.select("group").distinct(), "group", "left_semi")
+    members = stored(members, "members")
+    grouped = lambda rows, groups: rows.alias("s").join(
+        groups.alias("g"), F.col("s.lang").eqNullSafe(F.col("g.lang")) & F.col("s.source").eqNullSafe(F.col("g.source"))
     ).select("s.*", "group", *_features())
-    core = known.where("not base_failed")
+    known, core = grouped(small, names), grouped(small.where("not base_failed"), members)
     model = stored(core.groupBy("group").agg(*_start()), "estimate")
     for _ in range(steps):
         far = core.join(model, "group").withColumn("distance", _distance())

@@ -126,3 +126,13 @@ def test_mixed_weights_meet_their_targets(spark):
     assert len(got) == 300 and max(weight.values()) - min(weight.values()) < 1e-6 * sum(weight.values())
     assert all(0 <= row.probability <= 1 for row in got)
     assert mix_sources(frame(spark, [])).count() == 0
+
+
+def test_small_sources_are_held_against_their_language(spark):
+    # Made-up texts: 150 plain ones, and junk that fills a new source and a new language.
+    rows = [(i, " ".join(f"w{(i * 7 + j * j) % 997}" for j in range(60 + i % 40)), "en", None, "x", 1) for i in range(150)]
+    junk = [" ".join(f"w{i}{j}###$$$" for j in range(80)) for i in range(8)]
+    rows += [(800 + i, text, "en" if i < 6 else "new", "new", "x", 1) for i, text in enumerate(junk)]
+    rows += [(900, rows[3][1], "en", "other", "x", 1)]
+    got = {row.doc_id: row.kept for row in judge(frame(spark, rows)).collect()}
+    assert {i for i, kept in got.items() if not kept} == set(range(800, 808))
