@@ -29,10 +29,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by 80 % similar sets of five-word shingles, the one with the
-    smallest doc_id. Documents without words are no duplicates."""
-    groups = near_duplicate_groups(docs, 5, 80)
-    repeated = groups.where("component_id < doc_id or (component_id is not null and doc_id is null)")
-    return _without(docs, stored(repeated.select("doc_id").distinct(), "duplicates"))
+    smallest doc_id. Documents without words are no duplicates. Rows are told apart by a number of
+    their own, since a doc_id can be null or repeated."""
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("row_number").alias("doc_id"), "text"), 5, 80)
+    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
+    return rows.join(stored(first.select("first.row_number"), "firsts"), "row_number", "left_semi").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
