@@ -52,6 +52,23 @@ def fit(cells: DataFrame, targets: Mapping[str, Column], rounds: int = 12) -> Da
     return cells.drop(*[f"_{name}" for name in targets])
 
 
+def scale(cells: DataFrame, share: float) -> float:
+    """The factor of the weights at which cells keep this share of all tokens, none more than it has."""
+    factor, before = 0.0, -1
+    while True:
+        full = F.col("weight") * factor >= F.col("n_tokens")
+        found = cells.agg(
+            F.sum("n_tokens").alias("tokens"),
+            F.count_if(full).alias("n_full"),
+            F.coalesce(F.sum(F.when(full, F.col("n_tokens"))), F.lit(0)).alias("full"),
+            F.sum(F.when(~full, F.col("weight"))).alias("rest"),
+        ).first()
+        # What full cells cannot take goes to the others, which may fill more of them.
+        if found.n_full == before or not found.rest:
+            return factor
+        factor, before = (share * found.tokens - found.full) / found.rest, found.n_full
+
+
 def mix_sources(
     docs: DataFrame, powers: Mapping[str, float] | None = None, share: float | None = None, rounds: int = 12, seed: int = 0
 ) -> DataFrame:
@@ -61,7 +78,8 @@ def mix_sources(
     (0.7 each by default), which raises small ones. A document's probability is its cell's fitted
     weight over the cell's tokens. By default the scale is the largest at which no probability
     passes 1, so the targets hold and as much as possible is kept; share sets the expected share of
-    tokens instead, with probabilities cut at 1. Sampling goes by a hash of doc_id, so it repeats.
+    tokens instead. Cells that would need more than they have are then kept whole and the others make up
+    for it, so the targets hold only as far as the tokens reach. Sampling goes by a hash of doc_id, so it repeats.
 
     Null sources and languages are values of their own. Texts without words weigh one token, so that
     each document has a cell. Columns of docs that bear one of the new names are replaced.
@@ -73,11 +91,10 @@ def mix_sources(
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
     cells = fit(cells, {name: tempered(cells, name, power) for name, power in powers.items()}, rounds)
     ratio = F.col("weight") / F.col("n_tokens")
-    whole = Window.partitionBy(F.lit(0))
     if share is None:
-        scaled = ratio / F.max(ratio).over(whole)
+        scaled = ratio / F.max(ratio).over(Window.partitionBy(F.lit(0)))
     else:
-        scaled = F.least(F.lit(1.0), ratio * share * F.sum("n_tokens").over(whole) / F.sum("weight").over(whole))
+        scaled = F.least(F.lit(1.0), ratio * scale(cells, share))
     cells = stored(cells.select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], scaled.alias("probability")), "mixing-weights")
     match = [rows[c].eqNullSafe(cells[f"_{c}"]) for c in DIMENSIONS]
     unit = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))

@@ -136,3 +136,11 @@ def test_small_sources_are_held_against_their_language(spark):
     rows += [(900, rows[3][1], "en", "other", "x", 1)]
     got = {row.doc_id: row.kept for row in judge(frame(spark, rows)).collect()}
     assert {i for i, kept in got.items() if not kept} == set(range(800, 808))
+
+
+def test_mixing_keeps_the_share_asked_for(spark):
+    rows = [(i, "word " * 10, "en", "large" if i % 10 else f"small{i % 3}", "x", 1) for i in range(300)]
+    for share in (0.5, 0.9, 1.0):
+        got = mix_sources(frame(spark, rows), {"source": 0.0}, share=share).collect()
+        assert abs(sum(row.probability for row in got) - share * 300) < 1e-6 and max(row.probability for row in got) <= 1
+    assert mix_sources(frame(spark, []), share=0.9).count() == 0
