@@ -67,11 +67,13 @@ def tokens(text: Column) -> Column:
 
 
 def _spaced(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    text = F.coalesce(text, F.lit(""))
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
 
 
 def _split(text: Column) -> Column:
-    return F.filter(F.split(text, rf"[^\p{{L}}\p{{N}}{POINT}]+"), lambda x: x != "")
+    return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{POINT}]+"), "")
 
 
 def _windows(rows: DataFrame, widths: list[int], at: str) -> DataFrame:
@@ -84,6 +86,8 @@ def _windows(rows: DataFrame, widths: list[int], at: str) -> DataFrame:
         return F.transform(starts, lambda i: F.struct(i.alias(at), window(i).alias("window")))
 
     kept = [c for c in rows.columns if c != "template"]
+    # Each token is hashed once, not again for each window it is in.
+    rows = rows.select(*kept, F.transform("template", lambda x: F.xxhash64(x)).alias("template"))
     return rows.select(*kept, F.inline(F.concat(*map(of, widths))))
 
 
