@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from proxima import storage
 from proxima.llm.decontamination import benchmark_matches
+from proxima.llm.divergence import audit_sources
 from proxima.llm.mixing import mix_sources
 from proxima.llm.ngram_join import near_duplicate_groups
 from proxima.llm.quality import judge
@@ -89,3 +90,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence"
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """(lang, source, part, item, value, rank): how far each source's words are from those of the other
+    sources of its language, and the 50 terms that it uses most above the language."""
+    return audit_sources(documents(spark, folder), 30, 50)
