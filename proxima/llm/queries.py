@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from proxima import storage
 from proxima.llm.decontamination import benchmark_matches
 from proxima.llm.divergence import audit_sources
+from proxima.llm.fingerprints import as_text, compare_edits, n_shingles, resemblance
 from proxima.llm.mixing import mix_sources
 from proxima.llm.ngram_join import near_duplicate_groups
 from proxima.llm.quality import judge
@@ -96,3 +97,14 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """(lang, source, part, item, value, rank): how far each source's words are from those of the other
     sources of its language, and the 50 terms that it uses most above the language."""
     return audit_sources(documents(spark, folder), 30, 50)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next, n_shingles)
+    of every document and of the same text with its last quarter taken from the next document."""
+    own, edited, after = F.col("sketch"), F.col("edited_sketch"), F.col("next_sketch")
+    return compare_edits(documents(spark, folder)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(own).alias("fingerprint"),
+        as_text(edited).alias("edited_fingerprint"), resemblance(own, edited).alias("near_edited"),
+        resemblance(own, after).alias("near_next"), n_shingles(own).alias("n_shingles"),
+    )
