@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from proxima.llm.words import words
 from proxima.llm.work import LOWEST, doc_id
 
-K = 128
+K = 256
 
 
 def bottom(hashes: Column, k: int = K) -> Column:
