@@ -21,7 +21,7 @@ from proxima.llm.work import stored
 #: Parts of a whole that shares are given in, and what is added to each count before.
 WHOLE, ADDED = 1_000_000_000, 5
 #: Bytes of text that are counted together before Spark adds up the counts.
-TEXT = 16 << 20
+TEXT = 4 << 20
 #: Terms and left-hand sources that one task compares at once.
 TERMS, SOURCES = 1024, 256
 
