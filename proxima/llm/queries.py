@@ -16,6 +16,7 @@ from proxima.llm.ngram_join import near_duplicate_groups
 from proxima.llm.quality import judge
 from proxima.llm.sharding import shard_documents
 from proxima.llm.substring_dedup import remove_repeated_strings
+from proxima.llm.token_alignment import Tokenizers, align_tokenizers
 from proxima.llm.token_files import read_tokens, write_tokens
 from proxima.llm.toxicity import score_toxicity
 from proxima.llm.web_archive import read_archives, write_archives
@@ -108,3 +109,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         as_text(edited).alias("edited_fingerprint"), resemblance(own, edited).alias("near_edited"),
         resemblance(own, after).alias("near_next"), n_shingles(own).alias("n_shingles"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) of every document, encoded by
+    a byte-level and a piece tokenizer. tokenizer_dir defaults to the environment variable TOKENIZER_DIR."""
+    file = lambda name: os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+    found = align_tokenizers(documents(spark, folder), Tokenizers.read(file("byte_bpe_50k.json"), file("piece_bpe_32k.model")))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
