@@ -34,6 +34,8 @@ from proxima.llm.work import doc_id, stored, texts
 SECOND = 1 << 32
 #: Bytes of text whose words are told apart at once.
 TEXT = 4 << 20
+#: Bytes of words that are encoded in one call.
+JOINED = 1 << 14
 #: Pairs that a task holds before it hands its counts on, and most pairs in one lookup table (24 bytes
 #: each), which all tasks get. Further pairs make further tables, each with a pass of its own.
 HELD, TABLE = 1 << 21, 1 << 22
@@ -76,6 +78,11 @@ def _sum(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends])
 
 
+def _different(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _joined(parts: pa.Array, ends: np.ndarray) -> pa.Array:
     """Neighbouring texts or bytes put together, without a copy."""
     _, offsets, data = parts.buffers()
@@ -106,27 +113,49 @@ def _aligner(files: Tokenizers) -> Callable[[pa.Array], Aligned]:
         [bytes([int(x[3:5], 16)]) if b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(map(b.id_to_piece, range(b.get_piece_size())))],
         pa.large_binary(),
     )
-
-    def tokens(found: list[list[int]], table: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, the bytes of each, how many a word has, and whether together they are the word."""
+    a_sizes, b_sizes = pc.binary_length(a_bytes).to_numpy(), pc.binary_length(b_bytes).to_numpy()
+
+    def encode_joined(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the first tokenizer and how many each word has. Words that it parts from their neighbours
+        anyway go through few calls."""
+        _, offsets, data = words.buffers()
+        ends = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+        opens, closes = _edges(np.frombuffer(data, np.uint8)) if len(words) else np.zeros((2, 0), bool)
+        apart = opens[np.minimum(ends[:-1] + 1, len(opens) - 1)] & closes[ends[1:] - 1] & (np.diff(ends) > 1)
+        joined, single = words.filter(pa.array(apart)), words.filter(pa.array(~apart))
+        size = pc.binary_length(joined).to_numpy()
+        chunks = np.flatnonzero(np.diff(np.cumsum(size) // JOINED, prepend=-1))
+        texts_ = _joined(joined, np.append(chunks, len(joined))).cast(pa.large_string()).to_pylist()
+        found = [np.array(x.ids, np.int64) for x in a.encode_batch_fast(texts_, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int64), *found])
+        of_word = np.flatnonzero(apart)[np.searchsorted(np.cumsum(size), np.cumsum(a_sizes[ids]))]
+        others = [x.ids for x in a.encode_batch_fast(single.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+        of_word = np.concatenate([of_word, np.repeat(np.flatnonzero(~apart), [len(x) for x in others])])
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.int64)])
+        return ids[np.argsort(of_word, kind="stable")], np.bincount(of_word, minlength=len(words))
+
+    def encode_each(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = b.encode([x[1:] for x in words.cast(pa.large_string()).to_pylist()], num_threads=1)
         n = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int64, n.sum())
-        joined = _joined(table.take(pa.array(ids)), np.concatenate([[0], np.cumsum(n)]))
-        return ids, pc.binary_length(table).to_numpy()[ids], n, pc.equal(joined, words).to_numpy(zero_copy_only=False)
+        return np.fromiter(chain.from_iterable(found), np.int64, n.sum()), n
+
+    def same(ids: np.ndarray, n: np.ndarray, table: pa.Array, words: pa.Array) -> np.ndarray:
+        """Whether the tokens of a word together are the word."""
+        return pc.equal(_joined(table.take(pa.array(ids)), np.concatenate([[0], np.cumsum(n)])), words).to_numpy(zero_copy_only=False)
 
     def align(words: pa.Array) -> Aligned:
-        every = words.cast(pa.large_string()).to_pylist()
-        a_ids, a_size, n_a, a_same = tokens([x.ids for x in a.encode_batch_fast(every, add_special_tokens=False)], a_bytes, words)
-        b_ids, b_size, n_b, b_same = tokens(b.encode([x[1:] for x in every], num_threads=1), b_bytes, words)
-        known = a_same & b_same
+        (a_ids, n_a), (b_ids, n_b) = encode_joined(words), encode_each(words)
+        known = same(a_ids, n_a, a_bytes, words) & same(b_ids, n_b, b_bytes, words)
         # From here on the words that both give back stand one after the other.
         a_in, b_in = np.repeat(known, n_a), np.repeat(known, n_b)
         a_ids, b_ids, n_a, n_b = a_ids[a_in], b_ids[b_in], n_a * known, n_b * known
-        a_ends, b_ends = np.cumsum(a_size[a_in]), np.cumsum(b_size[b_in])
+        a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
         word_ends = np.cumsum(pc.binary_length(words).to_numpy() * known)
         # Between two neighbouring ends lies one token of each side, and each overlap has one such place.
-        ends = np.union1d(a_ends, b_ends)
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        at = np.zeros(a_ends[-1] + 1 if len(a_ends) else 0, np.uint8)
+        at[a_ends] = 1
+        at[b_ends] += 1
+        ends, cuts = np.flatnonzero(at), np.flatnonzero(at == 2)
         links = a_ids[np.searchsorted(a_ends, ends)] * SECOND + b_ids[np.searchsorted(b_ends, ends)]
         upto = lambda x: np.concatenate([[0], np.searchsorted(x, word_ends, "right")])
         return Aligned(known, n_a, n_b, np.diff(upto(cuts)), upto(ends), links, _group_texts(a_ids, b_ids, a_ends, b_ends, cuts, n_a + n_b))
@@ -148,17 +177,25 @@ def _group_texts(a_ids, b_ids, a_ends, b_ends, cuts, n_tokens) -> pa.Array:
     return _joined(parts, np.concatenate([[0], np.cumsum(n_tokens)]))
 
 
+def _edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a byte begins, and whether it ends, a character that is certainly no white space."""
+    kind = _KINDS[data]
+    back = lambda n: np.concatenate([np.zeros(min(n, len(kind)), np.uint8), kind[:-n]])
+    more, before, third, fourth = kind == 5, back(1), back(2), back(3)
+    ends = (kind == 1) | more & ((before == 2) | (before == 5) & ((third == 3) | (third == 5) & (fourth == 4)))
+    return (kind > 0) & (kind < 5), ends
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts with the space before each, and their offsets by text. Where it is not
     certain that both tokenizers part a text, a word goes on."""
     data = np.insert(data, offsets[:-1], 32)
     starts = offsets + np.arange(len(offsets))
-    kind = np.concatenate([np.zeros(3, np.uint8), _KINDS[data], np.zeros(1, np.uint8)])
-    more, at = kind == 5, slice(2, -2)
-    ends = kind[at] == 1
-    ends |= more[2:-2] & ((kind[1:-3] == 2) | more[1:-3] & (kind[:-4] == 3))
-    ends[1:] |= more[3:-2] & more[2:-3] & more[1:-4] & (kind[:-5] == 4)
-    parted = (data == 32) & ends & (kind[4:] > 0) & (kind[4:] < 5)
+    opens, closes = _edges(data)
+    parted = data == 32
+    parted[1:] &= closes[:-1]
+    parted[:-1] &= opens[1:]
+    parted[-1:] = False
     parted[starts[:-1]] = True
     first = np.flatnonzero(parted)
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(np.append(first, len(data))), pa.py_buffer(data)])
@@ -183,11 +220,11 @@ def _pairs(files: Tokenizers) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
         for _, found, order, ends, has_tokens in _aligned(files, batches):
             n_words = len(found.known)
             doc = np.repeat(np.arange(len(has_tokens)), np.diff(ends))
-            doc, word = np.divmod(np.unique((doc * n_words + order)[has_tokens[doc]]), n_words)
+            doc, word = np.divmod(_different((doc * n_words + order)[has_tokens[doc]]), n_words)
             pairs, code = np.unique(found.links, return_inverse=True)
             n = np.diff(found.link_ends)[word]
             link = np.arange(n.sum()) + np.repeat(found.link_ends[word] - np.cumsum(n) + n, n)
-            once = np.unique(np.repeat(doc, n) * len(pairs) + code[link]) % max(1, len(pairs))
+            once = _different(np.repeat(doc, n) * len(pairs) + code[link]) % max(1, len(pairs))
             new = np.bincount(once, minlength=len(pairs))
             held, at = np.unique(np.concatenate([held, pairs[new > 0]]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, new[new > 0]]), len(held)).astype(np.int64)
