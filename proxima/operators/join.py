@@ -97,7 +97,7 @@ def distance_join_rows(
     home, reach, home_df, reach_df, reach_home, away = _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate)
 
     if salt and hot is None:
-        hot = _stored(_hot_cells(home, reach_home, away, salt_block))
+        hot = storage.stored(_hot_cells(home, reach_home, away, salt_block), "hot-cells")
     if salt:
         home = home.join(hot, ["cx", "cy"], "left")
         reach = reach.join(hot, ["cx", "cy"], "left")
@@ -175,14 +175,6 @@ def hot_cell_plan(
     return _hot_cells(home, reach_home, away, salt_block)
 
 
-def _stored(plan: DataFrame) -> DataFrame:
-    """The salt plan as a table that all joins of a query share."""
-    spark = plan.sparkSession
-    path = storage.new_run_dir(spark, "hot-cells")
-    plan.write.parquet(path)
-    return spark.read.schema(plan.schema).parquet(path)
-
-
 def _positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Distinct (cols, x, y) of the finite rows, split into keys seen at exactly one position
     and keys seen at several.
@@ -226,7 +218,7 @@ def distance_join(
     s_one, s_many = _positions(s, s_cols)
     s_all = s_one.unionByName(s_many)
     if options.get("salt", True) and options.get("hot") is None:
-        options = dict(options, hot=_stored(hot_cell_plan(r, s, eps, r_cols, s_cols, **options)))
+        options = dict(options, hot=storage.stored(hot_cell_plan(r, s, eps, r_cols, s_cols, **options), "hot-cells"))
     keys = ["r_" + c for c in r_cols] + ["s_" + c for c in s_cols]
 
     def rows(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proxima import storage, tables
 from proxima.functions.geometry import flag_out_of_range, point_label, validate_eps, validate_k
-from proxima.operators import approx, cells, changes, counts, graph, quality
+from proxima.operators import approx, cells, changes, counts, files, graph, history, quality
 from proxima.operators.join import distance_pairs
 from proxima.plans import jobs, requests
 from proxima.sources import results
@@ -310,6 +310,13 @@ def load_flagged_points(spark: SparkSession, folder: str) -> DataFrame:
     return flag_out_of_range(_sided_points(spark, folder))
 
 
+def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(side, src_file, lines, same_as): the first file with the same content as each file."""
+    r = tables.rail_lines(spark, folder).select(F.lit("R").alias("side"), "*")
+    s = tables.landmark_lines(spark, folder).select(F.lit("S").alias("side"), "*")
+    return files.duplicate_files(r.unionByName(s))
+
+
 # Jobs with side outputs ---------------------------------------------------------------------
 # Each run writes into a fresh folder under the session's shared folder (spark.checkpoint.dir).
 
@@ -329,8 +336,10 @@ def query_b_job(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 2
 
 
 def prototype_job(spark: SparkSession, folder: str) -> DataFrame:
-    """(query, r_id, value) of the strict run at eps 0.5 and k 10; fails on malformed lines."""
-    return jobs.prototype(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), 0.5, 10)
+    """(query, r_id, value) of the strict run over the header files at eps 0.5 and k 10; fails on malformed
+    lines."""
+    r, s = (tables.table(spark, folder, name) for name in (tables.RAIL_HEADER, tables.LANDMARK_HEADER))
+    return jobs.prototype(r, s, 0.5, 10)
 
 
 def eps_sweep_job(spark: SparkSession, folder: str, eps_values=REFERENCE_EPS) -> DataFrame:
@@ -354,6 +363,15 @@ def query_b_results_by_setting(spark: SparkSession, folder: str, settings=REFERE
     return jobs.query_b_by_setting(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, settings)
 
 
+def query_b_csv_export(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS, root: str | None = None) -> DataFrame:
+    """(epsilon, k, r_id, neighbor_count) read back from CSV files, one folder for each setting. A given root
+    keeps the settings of earlier runs; by default a new folder is used."""
+    root = root or storage.new_run_dir(spark, "query-b-csv")
+    r, s = _rs(spark, folder)
+    results.write_csv_by_setting(jobs.dense_points_by_setting(r, s, settings), root, settings)
+    return results.read_csv_by_setting(spark, root, settings)
+
+
 def load_points_job(spark: SparkSession, folder: str) -> DataFrame:
     """(side, src_file, line_no, region, id, x, y, out_of_range) as ingested; rejected lines go
     to a quarantine table beside it."""
@@ -450,6 +468,17 @@ def landmark_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return changes.current_state(tables.landmark_points(spark, folder), _changes(spark, folder))
 
 
+def landmark_history(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, x, y, region, change_id, valid_from, valid_to): every state of every S point."""
+    return history.landmark_history(tables.landmark_points(spark, folder), _changes(spark, folder))
+
+
+def pair_count_by_day(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(day, pair_count): Query A at the end of each day of the change feed."""
+    r, s = _rs(spark, folder)
+    return history.pair_count_by_day(r, s, _changes(spark, folder), validate_eps(eps))
+
+
 def dense_points_after_changes(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 100) -> DataFrame:
     """Query B against the changed S points."""
     eps, k = validate_eps(eps), validate_k(k)

@@ -212,6 +212,11 @@ EXACT_DUPLICATE_LINES_SQL = """
 SELECT side, line, count(*) AS copies, count(DISTINCT src_file) AS files
 FROM (SELECT 'R' AS side, * FROM rail_lines UNION ALL SELECT 'S', * FROM landmark_lines)
 GROUP BY side, line HAVING count(*) > 1"""
+DUPLICATE_FILES_SQL = """
+WITH lines AS (SELECT 'R' AS side, * FROM rail_lines UNION ALL SELECT 'S', * FROM landmark_lines),
+     files AS (SELECT side, src_file, count(*) AS lines, list_sort(list(DISTINCT {'n': line_no, 'l': line})) AS content
+               FROM lines GROUP BY side, src_file)
+SELECT side, src_file, lines, min(src_file) OVER (PARTITION BY side, content) AS same_as FROM files"""
 POINTS_OUTSIDE_REGION_SQL = PARSED + _SIDED + """
 SELECT p.side, p.src_file, p.line_no, p.region, p.id, p.x, p.y FROM pts p LEFT JOIN regions g USING (region)
 WHERE NOT coalesce(p.x BETWEEN g.min_x AND g.max_x AND p.y BETWEEN g.min_y AND g.max_y, false)"""
@@ -262,6 +267,7 @@ QUERY_B_RESULTS_BY_SETTING_SQL = PARSED + f"""
 , pairs AS ({_pairs('6e-3')})
 SELECT e AS epsilon, k::BIGINT AS k, r_id, count(*) AS neighbor_count
 FROM {_SETTINGS4} JOIN pairs ON distance <= e GROUP BY e, k, r_id HAVING count(*) > k"""
+QUERY_B_CSV_EXPORT_SQL = QUERY_B_RESULTS_BY_SETTING_SQL
 LOAD_POINTS_JOB_SQL = PARSED + _SIDED + """
 SELECT side, src_file, line_no, region, id, x, y, (abs(x) > 180 OR abs(y) > 90) AS out_of_range FROM pts"""
 
@@ -289,6 +295,25 @@ state AS (
   SELECT landmark_id, x, y, region, change_id FROM deciding WHERE nop = 'upsert')
 """
 LANDMARK_CURRENT_STATE_SQL = PARSED.replace("WITH ", _DEDUP.strip() + ",\n", 1).replace("\nWITH dedup", "WITH dedup") + _STATE + "SELECT * FROM state"
+_HISTORY = _STATE + """,
+counted AS (SELECT *, lead(event_time) OVER (PARTITION BY landmark_id ORDER BY event_time) AS following
+            FROM (SELECT *, row_number() OVER (PARTITION BY landmark_id, event_time ORDER BY change_id DESC) AS rn FROM valid)
+            WHERE rn = 1),
+history AS (
+  SELECT id, x, y, region, NULL::BIGINT AS change_id, NULL::TIMESTAMPTZ AS valid_from,
+         (SELECT min(event_time) FROM counted WHERE landmark_id = id) AS valid_to FROM s
+  UNION ALL
+  SELECT landmark_id, x, y, region, change_id, event_time, following FROM counted WHERE nop = 'upsert')
+"""
+_WITH_HISTORY = PARSED.replace("WITH ", _DEDUP.strip() + ",\n", 1).replace("\nWITH dedup", "WITH dedup") + _HISTORY
+LANDMARK_HISTORY_SQL = _WITH_HISTORY + "SELECT * FROM history"
+PAIR_COUNT_BY_DAY_SQL = _WITH_HISTORY + """,
+days AS (SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE AS day FROM counted),
+pairs AS (SELECT a.id AS r_id, b.id AS s_id, valid_from, valid_to FROM r a JOIN history b
+          ON b.x BETWEEN a.x - 6e-3 AND a.x + 6e-3 AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 3e-3)
+SELECT day, count(DISTINCT (r_id, s_id)) FROM days LEFT JOIN pairs
+  ON (valid_from IS NULL OR valid_from < day + INTERVAL 1 DAY) AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)
+GROUP BY day HAVING day IS NOT NULL"""
 DENSE_POINTS_AFTER_CHANGES_SQL = (
     PARSED.replace("WITH ", _DEDUP.strip() + ",\n", 1) + _STATE + f"""
 , state_rows AS (SELECT NULL::VARCHAR AS src_file, NULL::BIGINT AS line_no, region, id, x, y FROM state)
@@ -358,3 +383,14 @@ SELECT entry, epsilon, k, result, request_id FROM (
                                   ORDER BY rq.submitted_at DESC, ex.request_id DESC) AS rn
   FROM ({RUN_REQUEST_EXECUTION_SQL}) ex JOIN run_requests rq USING (request_id))
 WHERE rn = 1"""
+
+
+PROTOTYPE_JOB_SQL = """
+WITH lines AS (SELECT 'r' AS side, * FROM rail_header_lines UNION ALL SELECT 's', * FROM landmark_header_lines),
+     fields AS (SELECT side, string_split(line, chr(9)) AS f FROM lines WHERE line_no > 1 AND regexp_matches(line, '[^\\x00-\\x20]')),
+     points AS (SELECT side, f[1] AS id, f[2]::DOUBLE AS x, f[3]::DOUBLE AS y FROM fields),
+     pairs AS (SELECT a.id FROM points a JOIN points b ON a.side = 'r' AND b.side = 's'
+               AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 0.5)
+SELECT 'A' AS query, NULL AS r_id, count(*) AS value FROM pairs
+UNION ALL
+SELECT 'B', id, count(*) FROM pairs GROUP BY id HAVING count(*) > 10"""

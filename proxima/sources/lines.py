@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from proxima.functions.text import is_decimal, number_value, strip_edges
 
 LINE_COLUMNS = ["src_file", "line_no", "region", "line"]
+HEADER_COLUMNS = ["src_file", "line_no", "line"]
 POINT_COLUMNS = ["src_file", "line_no", "region", "id", "x", "y"]
 
 # Rejection reasons, in the order in which they are tested.
@@ -108,10 +109,10 @@ def rejected_lines(lines: DataFrame, sep: str = "tab") -> DataFrame:
 
 
 def read_points_header(lines: DataFrame) -> DataFrame:
-    """Strict scan of header files: line 1 of every file is a header and is skipped; any other
-    line that lacks three tab-separated fields or holds an empty or non-numeric x or y fails the
+    """Strict scan of header files (src_file, line_no, line): line 1 of every file is a header and is
+    skipped, as are lines with nothing above U+0020; any other line that lacks three tab-separated fields or holds an empty or non-numeric x or y fails the
     whole job. Fields are stripped like Java's parseDouble does before the number test."""
-    data = lines.where(F.col("line_no") > 1)
+    data = lines.where((F.col("line_no") > 1) & (strip_edges(F.coalesce(F.col("line"), F.lit(""))) != ""))
     fields = F.split(F.coalesce(F.col("line"), F.lit("")), "\t")
     id_text = F.get(fields, 0)
     x_text = strip_edges(F.get(fields, 1))
@@ -127,7 +128,6 @@ def read_points_header(lines: DataFrame) -> DataFrame:
     return checked.select(
         "src_file",
         "line_no",
-        "region",
         id_text.alias("id"),
         x_text.cast("double").alias("x"),
         y_text.cast("double").alias("y"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -35,6 +35,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/proxima-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as Parquet under the shared folder and read back, for results that are used more
+    than once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,6 +54,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_path(spark: SparkSession, path: str) -> str:
+    """The folder's path without scheme and host; fails if there is none."""
+    fs, jpath = _fs(spark, path)
+    if not (fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()):
+        raise FileNotFoundError(f"no folder {path}")
+    return fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of path (empty when path does not exist)."""
     fs, jpath = _fs(spark, path)
