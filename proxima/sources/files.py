@@ -37,6 +37,6 @@ def read_header_files(spark: SparkSession, folder: str) -> DataFrame:
     """(src_file, line_no, line) of small files whose first line is a header. Each is read whole, which
     gives its lines their numbers."""
     root = storage.folder_path(spark, folder)
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(folder)
-    numbered = F.transform(F.split("value", "\r\n|\r|\n"), lambda line, i: F.struct((i + 1).cast("long").alias("line_no"), line.alias("line")))
-    return files.select(_below(root).alias("src_file"), F.inline(numbered))
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    lines = files.select(_below(root).alias("src_file"), F.posexplode(F.split("value", "\r\n|\r|\n")).alias("at", "line"))
+    return lines.select("src_file", (F.col("at") + 1).cast("long").alias("line_no"), "line")
