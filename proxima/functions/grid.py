@@ -35,11 +35,9 @@ def _clamped_floor(u: Column) -> Column:
     return F.coalesce(F.floor(F.least(F.greatest(u, F.lit(-CELL_LIMIT)), F.lit(CELL_LIMIT))), F.lit(0))
 
 
-def assign_cells(points: DataFrame, cell_size: float, x: str = "x", y: str = "y") -> DataFrame:
-    """Add the home cell cx, cy of each point."""
-    return points.withColumn("cx", cell_index(F.col(x), cell_size)).withColumn(
-        "cy", cell_index(F.col(y), cell_size)
-    )
+def assign_cells(points: DataFrame, cell_size: float) -> DataFrame:
+    """Add the home cell cx, cy that the joins use for each point."""
+    return points.withColumns({"cx": join_cell(F.col("x"), cell_size), "cy": join_cell(F.col("y"), cell_size)})
 
 
 def cell_key(cx: Column, cy: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxima.operators.join import distance_join_rows
+from proxima.operators.join import distance_join_rows, rows_near
 
 RSD = 0.01
 QUANTILE_ACCURACY = 10000
@@ -43,7 +43,8 @@ def approx_pair_count_by_region(r: DataFrame, s: DataFrame, eps: float) -> DataF
 
 def approx_near_ids(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     """(estimate): distinct R ids with at least one S id within eps."""
-    return _matches(r, s, eps).agg(F.approx_count_distinct("r_id", RSD).cast("double").alias("estimate"))
+    near = rows_near(r.select("id", "x", "y"), s, eps)
+    return near.agg(F.approx_count_distinct("id", RSD).cast("double").alias("estimate"))
 
 
 def approx_quantiles(counts: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:

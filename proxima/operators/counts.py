@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.geometry import validate_eps, validate_k
-from proxima.operators.join import distance_join, distance_join_rows, distance_pairs
+from proxima.operators.join import distance_join, distance_join_rows, distance_pairs, rows_near
 
 ROW_KEY = ("src_file", "line_no")
 
@@ -70,15 +70,15 @@ def reverse_neighbor_counts(r: DataFrame, s: DataFrame, eps: float, **options) -
     return pairs.groupBy("s_id").agg(_count_column("neighbor_count"))
 
 
-def landmarks_near(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
+def landmarks_near(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     """Distinct S ids with at least one R point within eps."""
-    return distance_pairs(r, s, eps, **options).select("s_id").distinct()
+    return rows_near(s.select("id", "x", "y"), r, eps).select(F.col("id").alias("s_id")).distinct()
 
 
-def landmarks_far(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
+def landmarks_far(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     """Distinct S ids none of whose rows lies within eps of any R row."""
     all_ids = s.select(F.col("id").alias("s_id")).distinct()
-    return all_ids.join(landmarks_near(r, s, eps, **options), "s_id", "left_anti")
+    return all_ids.join(landmarks_near(r, s, eps), "s_id", "left_anti")
 
 
 def nearest_within(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
@@ -130,17 +130,12 @@ def dense_ids_by_region(r: DataFrame, dense: DataFrame) -> DataFrame:
     )
 
 
-def landmark_coverage_by_region(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
+def landmark_coverage_by_region(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     """Per region of the S rows: landmarks (distinct S ids there), near (those whose rows in the
     region match an R row) and share = near / landmarks."""
     totals = s.select("region", "id").distinct().groupBy("region").agg(F.count(F.lit(1)).alias("landmarks"))
-    near_pairs = distance_join(r, s, eps, ("id",), ("id", "region"), **options)
-    near = (
-        near_pairs.select(F.col("s_region").alias("region"), F.col("s_id"))
-        .distinct()
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("near"))
-    )
+    near = rows_near(s.select("region", "id", "x", "y"), r, eps).select("region", "id").distinct()
+    near = near.groupBy("region").agg(F.count(F.lit(1)).alias("near"))
     joined = totals.join(near, "region", "left").fillna(0, subset=["near"])
     return joined.select(
         "region", "landmarks", "near", (F.col("near") / F.col("landmarks")).cast("double").alias("share")

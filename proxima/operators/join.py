@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxima import storage
-from proxima.functions.geometry import point_distance, validate_eps
-from proxima.functions.grid import REACH_SLACK, cell_index, join_cell, reach_cells
+from proxima.functions.geometry import point_distance, validate_eps, within_distance
+from proxima.functions.grid import REACH_SLACK, assign_cells, join_cell, reach_cells
 from proxima.functions.text import is_finite
 
 DEFAULT_SALT_BLOCK = 20000
@@ -175,7 +175,7 @@ def hot_cell_plan(
     return _hot_cells(home, reach_home, away, salt_block)
 
 
-def _positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Distinct (cols, x, y) of the finite rows, split into keys seen at exactly one position
     and keys seen at several.
 
@@ -214,8 +214,8 @@ def distance_join(
     share one salt plan.
     """
     eps = validate_eps(eps)
-    r_one, r_many = _positions(r, r_cols)
-    s_one, s_many = _positions(s, s_cols)
+    r_one, r_many = positions(r, r_cols)
+    s_one, s_many = positions(s, s_cols)
     s_all = s_one.unionByName(s_many)
     if options.get("salt", True) and options.get("hot") is None:
         options = dict(options, hot=storage.stored(hot_cell_plan(r, s, eps, r_cols, s_cols, **options), "hot-cells"))
@@ -236,12 +236,27 @@ def distance_pairs(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFra
     return distance_join(r, s, eps, ("id",), ("id",), **options)
 
 
+def rows_near(points: DataFrame, others: DataFrame, eps: float, cell_factor: float = 2.0) -> DataFrame:
+    """The rows of points that have any row of others within eps, each once.
+
+    A semi-join: it stops at the first match of a row and makes no pairs. Spark splits a crowded cell of
+    points among tasks by itself, as rows of points need not meet each other."""
+    size = validate_eps(eps) * float(cell_factor)
+    near = reach_cells(_finite(others).select("x", "y").distinct(), eps, size).select(
+        "cx", "cy", F.col("x").alias("other_x"), F.col("y").alias("other_y")
+    )
+    left = assign_cells(_finite(points), size)
+    close = within_distance(left["x"], left["y"], near["other_x"], near["other_y"], eps)
+    return left.join(near, (left["cx"] == near["cx"]) & (left["cy"] == near["cy"]) & close, "left_semi").drop("cx", "cy")
+
+
 def candidate_pairs(r: DataFrame, s: DataFrame, cell_size: float) -> DataFrame:
     """The cell equi-join before the distance test: R in its home cell, S copied to the 3 by 3
     block around its home cell. Candidates contain every pair within cell_size."""
-    left = _side(r, "r_", ("id",))
-    left = left.withColumn("cx", cell_index(F.col("r_x"), cell_size)).withColumn("cy", cell_index(F.col("r_y"), cell_size))
-    right = reach_cells(s, cell_size, cell_size).select(
+    left = assign_cells(_finite(r), cell_size).select(
+        F.col("id").alias("r_id"), F.col("x").alias("r_x"), F.col("y").alias("r_y"), "cx", "cy"
+    )
+    right = reach_cells(_finite(s), cell_size, cell_size).select(
         F.col("id").alias("s_id"), F.col("x").alias("s_x"), F.col("y").alias("s_y"), "cx", "cy"
     )
     return left.join(right, ["cx", "cy"], "inner").select("r_id", "r_x", "r_y", "s_id", "s_x", "s_y")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proxima import storage, tables
 from proxima.functions.geometry import flag_out_of_range, point_label, validate_eps, validate_k
-from proxima.operators import approx, cells, changes, counts, files, graph, history, quality
+from proxima.operators import approx, cells, changes, counts, files, graph, history, nearest, quality
 from proxima.operators.join import distance_pairs
 from proxima.plans import jobs, requests
 from proxima.sources import results
@@ -160,6 +160,12 @@ def nearest_rail_within_eps(spark: SparkSession, folder: str, eps: float = 0.012
     return counts.nearest_within(r, s, eps)
 
 
+def nearest_landmarks(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """(r_id, rank, s_id, distance): the n nearest S ids of each R id, without a distance limit."""
+    r, s = _rs(spark, folder)
+    return nearest.nearest(r, s, n)
+
+
 def pair_count_by_region(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
     """(region, pair_count) by the region of the matching R rows."""
     eps = validate_eps(eps)
