@@ -21,6 +21,7 @@ from proxima.sources import results
 from proxima.sources.lines import read_points, rejected_lines as reject
 from proxima.streaming import changes as change_streams
 from proxima.streaming import proximity as proximity_stream
+from proxima.streaming import upkeep
 
 REFERENCE_EPS = (0.003, 0.006, 0.008, 0.012)
 REFERENCE_K = (100, 200)
@@ -324,21 +325,22 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Jobs with side outputs ---------------------------------------------------------------------
-# Each run writes into a fresh folder under the session's shared folder (spark.checkpoint.dir).
+# A run writes into the folder given as root or out, where a later one with the same folder goes on, or
+# else into a fresh folder under the session's shared folder (spark.checkpoint.dir).
 
 
-def query_a_job(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+def query_a_job(spark: SparkSession, folder: str, eps: float = 0.003, out: str | None = None, overwrite: bool = False) -> DataFrame:
     """(pair_count); writes the pairs and the 'Total pairs: N' summary."""
     eps = validate_eps(eps)
-    out = storage.new_run_dir(spark, "query-a") + "/pairs"
-    return jobs.query_a(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), out, eps)
+    out = out or storage.new_run_dir(spark, "query-a") + "/pairs"
+    return jobs.query_a(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), out, eps, overwrite)
 
 
-def query_b_job(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200) -> DataFrame:
+def query_b_job(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200, out: str | None = None, overwrite: bool = False) -> DataFrame:
     """(r_id, neighbor_count) as written in '{id, count}' lines."""
     eps, k = validate_eps(eps), validate_k(k)
-    out = storage.new_run_dir(spark, "query-b") + "/dense"
-    return jobs.query_b(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), out, eps, k)
+    out = out or storage.new_run_dir(spark, "query-b") + "/dense"
+    return jobs.query_b(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), out, eps, k, overwrite)
 
 
 def prototype_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,24 +350,24 @@ def prototype_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.prototype(r, s, 0.5, 10)
 
 
-def eps_sweep_job(spark: SparkSession, folder: str, eps_values=REFERENCE_EPS) -> DataFrame:
+def eps_sweep_job(spark: SparkSession, folder: str, eps_values=REFERENCE_EPS, root: str | None = None) -> DataFrame:
     """(epsilon, pair_count) stored per setting, restartable."""
-    root = storage.new_run_dir(spark, "eps-sweep")
+    root = root or storage.new_run_dir(spark, "eps-sweep")
     return jobs.eps_sweep(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, eps_values)
 
 
 REFERENCE_SETTINGS = ((0.003, 100), (0.003, 200), (0.006, 100), (0.006, 200))
 
 
-def eps_k_sweep_job(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS) -> DataFrame:
+def eps_k_sweep_job(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS, root: str | None = None) -> DataFrame:
     """(epsilon, k, record_count) stored per setting, restartable."""
-    root = storage.new_run_dir(spark, "eps-k-sweep")
+    root = root or storage.new_run_dir(spark, "eps-k-sweep")
     return jobs.eps_k_sweep(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, settings)
 
 
-def query_b_results_by_setting(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS) -> DataFrame:
+def query_b_results_by_setting(spark: SparkSession, folder: str, settings=REFERENCE_SETTINGS, root: str | None = None) -> DataFrame:
     """(epsilon, k, r_id, neighbor_count) stored partitioned by epsilon and k."""
-    root = storage.new_run_dir(spark, "query-b-by-setting")
+    root = root or storage.new_run_dir(spark, "query-b-by-setting")
     return jobs.query_b_by_setting(tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), root, settings)
 
 
@@ -425,27 +427,25 @@ def run_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("request_id", "valid", "reason", "epsilon", "k", "out_path")
 
 
-def run_request_execution(spark: SparkSession, folder: str) -> DataFrame:
-    """(request_id, entry, epsilon, k, result) per valid request; outputs under each out_path."""
-    root = storage.new_run_dir(spark, "requests")
-    return requests.execute_requests(
-        tables.table(spark, folder, tables.REQUESTS), tables.rail_lines(spark, folder),
-        tables.landmark_lines(spark, folder), root,
-    )
+def _inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The input paths that requests may name."""
+    return {"/data/in/rail": tables.rail_lines(spark, folder), "/data/in/landmark": tables.landmark_lines(spark, folder)}
+
 
+def run_request_execution(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """(request_id, entry, epsilon, k, result) per valid request; outputs under root and each out_path."""
+    root = root or storage.new_run_dir(spark, "requests")
+    return requests.execute_requests(tables.table(spark, folder, tables.REQUESTS), _inputs(spark, folder), root)
 
-def run_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """(entry, epsilon, k, result, request_id): the latest result per setting, kept in a
-    results table that later merges update in place."""
-    root = storage.new_run_dir(spark, "results")
+
+def run_results_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """(entry, epsilon, k, result, request_id): the latest result per setting. Results are merged into the
+    table under root, where earlier runs may have left some; by default a new table is begun."""
+    root = root or storage.new_run_dir(spark, "results")
     reqs = tables.table(spark, folder, tables.REQUESTS)
-    executed = requests.execute_requests(
-        reqs, tables.rail_lines(spark, folder), tables.landmark_lines(spark, folder), f"{root}/runs", write_outputs=False
-    )
+    executed = requests.execute_requests(reqs, _inputs(spark, folder), root, write_outputs=False)
     incoming = executed.join(reqs.select("request_id", "submitted_at"), "request_id")
-    merged = requests.upsert_results(None, incoming)
-    merged.write.mode("overwrite").parquet(f"{root}/table")
-    return spark.read.parquet(f"{root}/table").select("entry", "epsilon", "k", "result", "request_id")
+    return requests.keep_results(incoming, root).select("entry", "epsilon", "k", "result", "request_id")
 
 
 # Change feed --------------------------------------------------------------------------------
@@ -469,9 +469,11 @@ def change_validation(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("change_id", "op", "valid", "reason")
 
 
-def landmark_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, x, y, region, change_id): S points after applying every valid change."""
-    return changes.current_state(tables.landmark_points(spark, folder), _changes(spark, folder))
+def landmark_current_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """(id, x, y, region, change_id): S points after applying every valid change. The changes are merged
+    into the table under root, where earlier runs may have left some; by default a new one is begun."""
+    root = root or storage.new_run_dir(spark, "landmark-state")
+    return changes.keep_state(tables.landmark_points(spark, folder), _changes(spark, folder), root)
 
 
 def landmark_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,27 +511,27 @@ def _landmark_stream(spark: SparkSession, folder: str) -> DataFrame:
     return proximity_stream.line_stream(spark, tables.stream_path(folder, tables.LANDMARK))
 
 
-def streaming_pair_count(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+def streaming_pair_count(spark: SparkSession, folder: str, eps: float = 0.003, root: str | None = None) -> DataFrame:
     """(pair_count) after the whole S stream has been processed."""
-    root = storage.new_run_dir(spark, "stream-pair-count")
+    root = root or storage.new_run_dir(spark, "stream-pair-count")
     proximity_stream.pair_count(
         tables.rail_points(spark, folder), _landmark_stream(spark, folder), eps, f"{root}/table", f"{root}/checkpoint"
     )
     return proximity_stream.read_pair_count(spark, f"{root}/table")
 
 
-def streaming_neighbor_counts(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+def streaming_neighbor_counts(spark: SparkSession, folder: str, eps: float = 0.003, root: str | None = None) -> DataFrame:
     """(r_id, neighbor_count) after the whole S stream has been processed."""
-    root = storage.new_run_dir(spark, "stream-neighbor-counts")
+    root = root or storage.new_run_dir(spark, "stream-neighbor-counts")
     proximity_stream.neighbor_counts(
         tables.rail_points(spark, folder), _landmark_stream(spark, folder), eps, f"{root}/table", f"{root}/checkpoint"
     )
     return proximity_stream.read_neighbor_counts(spark, f"{root}/table")
 
 
-def streaming_dense_points(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200) -> DataFrame:
+def streaming_dense_points(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 200, root: str | None = None) -> DataFrame:
     """(r_id, neighbor_count) of R ids whose count passed k, after the whole S stream."""
-    root = storage.new_run_dir(spark, "stream-dense-points")
+    root = root or storage.new_run_dir(spark, "stream-dense-points")
     proximity_stream.neighbor_counts(
         tables.rail_points(spark, folder), _landmark_stream(spark, folder), eps, f"{root}/table",
         f"{root}/checkpoint", k=k,
@@ -537,15 +539,24 @@ def streaming_dense_points(spark: SparkSession, folder: str, eps: float = 0.006,
     return proximity_stream.read_neighbor_counts(spark, f"{root}/table")
 
 
-def streaming_change_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_change_counts_by_hour(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """(region, window_start, upserts, deletes) from the change feed read as a stream, late
     events up to 48 hours included."""
-    root = storage.new_run_dir(spark, "stream-change-counts")
+    root = root or storage.new_run_dir(spark, "stream-change-counts")
     stream = change_streams.change_stream(spark, tables.stream_path(folder, tables.CHANGES))
     change_streams.hourly_counts(stream, f"{root}/table", f"{root}/checkpoint")
     return change_streams.read_hourly_counts(spark, f"{root}/table")
 
 
+def pair_upkeep_job(spark: SparkSession, folder: str, eps: float = 0.003, root: str | None = None) -> DataFrame:
+    """(r_id, s_id, change): pairs gained and lost since the change feed began. The pairs are kept under root,
+    where a later run goes on with newer changes."""
+    root = root or storage.new_run_dir(spark, "pair-upkeep")
+    r, s = _rs(spark, folder)
+    upkeep.keep_pairs(r, s, change_streams.change_stream(spark, tables.stream_path(folder, tables.CHANGES)), eps, root)
+    return upkeep.changed_pairs(spark, root)
+
+
 # Graphs and estimates -----------------------------------------------------------------------
 
 

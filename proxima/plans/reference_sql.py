@@ -320,6 +320,13 @@ DENSE_POINTS_AFTER_CHANGES_SQL = (
 SELECT r_id, count(DISTINCT s_id) AS neighbor_count FROM ({matches('6e-3', 'r', 'state_rows')})
 GROUP BY r_id HAVING count(DISTINCT s_id) > 100"""
 )
+PAIR_UPKEEP_JOB_SQL = (
+    PARSED.replace("WITH ", _DEDUP.strip() + ",\n", 1) + _STATE + f"""
+, state_rows AS (SELECT NULL::VARCHAR AS src_file, NULL::BIGINT AS line_no, region, id, x, y FROM state),
+  before AS (SELECT DISTINCT r_id, s_id FROM ({matches('3e-3')})),
+  after AS (SELECT DISTINCT r_id, s_id FROM ({matches('3e-3', 'r', 'state_rows')}))
+SELECT *, 'added' AS change FROM (FROM after EXCEPT FROM before) UNION ALL SELECT *, 'removed' FROM (FROM before EXCEPT FROM after)"""
+)
 CHANGE_COUNTS_BY_HOUR_SQL = _DEDUP + """
 SELECT region, date_trunc('hour', event_time) AS window_start,
        count(*) FILTER (WHERE nop = 'upsert') AS upserts, count(*) FILTER (WHERE nop = 'delete') AS deletes

@@ -50,6 +50,12 @@ def replace(batch: DataFrame, batch_id: int, root: str) -> None:
     batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{_version_name(batch_id)}")
 
 
+def append(table: DataFrame, root: str) -> None:
+    """Write the table as the snapshot after the latest complete one."""
+    versions = _complete_versions(table.sparkSession, root)
+    replace(table, versions[-1] + 1 if versions else 0, root)
+
+
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The latest complete snapshot, or an empty table of the given schema."""
     path = latest_path(spark, root)
