@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_named: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,7 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/proxima-runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/proxima-runs/{name}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -54,6 +57,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that new_run_dir() named in this process."""
+    if path not in _named:
+        raise ValueError(f"{path} was not made here")
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+    _named.remove(path)
+
+
 def folder_path(spark: SparkSession, path: str) -> str:
     """The folder's path without scheme and host; fails if there is none."""
     fs, jpath = _fs(spark, path)
