@@ -79,7 +79,8 @@ def mix_sources(
     weight over the cell's tokens. By default the scale is the largest at which no probability
     passes 1, so the targets hold and as much as possible is kept; share sets the expected share of
     tokens instead. Cells that would need more than they have are then kept whole and the others make up
-    for it, so the targets hold only as far as the tokens reach. Sampling goes by a hash of doc_id, so it repeats.
+    for it, so the targets hold only as far as the tokens reach. Sampling goes by a hash of doc_id, or of the text
+    without one, so it repeats.
 
     Null sources and languages are values of their own. Texts without words weigh one token, so that
     each document has a cell. Columns of docs that bear one of the new names are replaced.
@@ -97,5 +98,5 @@ def mix_sources(
         scaled = F.least(F.lit(1.0), ratio * scale(cells, share))
     cells = stored(cells.select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], scaled.alias("probability")), "mixing-weights")
     match = [rows[c].eqNullSafe(cells[f"_{c}"]) for c in DIMENSIONS]
-    unit = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    unit = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)), F.lit(seed)), 11) / F.lit(float(1 << 53))
     return rows.join(cells, match).drop(*[f"_{c}" for c in DIMENSIONS]).withColumn("sampled", unit < F.col("probability"))

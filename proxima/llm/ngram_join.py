@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxima.llm.hashing import Ranges, byte_values, lower_ascii, pieces, signed, word_spans
-from proxima.llm.work import doc_id, stored, texts
+from proxima.llm.work import doc_id, noted, remove, stored, texts
 from proxima.operators.graph import component_roots
 
 #: Counters of the table that orders n-grams by frequency. Its size is fixed; a frequent n-gram
@@ -154,13 +154,16 @@ def _similar(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
 
 def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int, levels: np.ndarray) -> DataFrame:
     """The pairs that are similar, judged by whole sets; only their documents are read again."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = stored(sets.select("id", "mark").join(ids, "id"), "pair-documents")
-    texts_ = rows.join(needed, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"])
-    grams = stored(texts_.mapInArrow(_sets(n, levels), "id long, grams array<long>"), "pair-sets")
+    with noted() as used:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        needed = stored(sets.select("id", "mark").join(ids, "id"), "pair-documents")
+        texts_ = rows.join(needed, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"])
+        grams = stored(texts_.mapInArrow(_sets(n, levels), "id long, grams array<long>"), "pair-sets")
     for side in ("a", "b"):
         pairs = pairs.join(grams.select(F.col("id").alias(side), F.col("grams").alias(f"{side}_grams")), side)
-    return stored(pairs.mapInArrow(_similar(percent), "a long, b long"), "links")
+    links = stored(pairs.mapInArrow(_similar(percent), "a long, b long"), "links")
+    remove(rows.sparkSession, used)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -171,7 +174,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     have an empty set and link with nothing. Rows that share a doc_id count as one document's
     versions and keep that doc_id's component.
     """
-    rows = texts(docs)
+    with noted() as used:
+        found = _groups(texts(docs), n, percent)
+    found = stored(found, "near-duplicate-groups")
+    remove(docs.sparkSession, used)
+    return found
+
+
+def _groups(rows: DataFrame, n: int, percent: int) -> DataFrame:
     levels = _frequencies(rows, n)
     schema = "id long, mark long, size long, set long, set2 long, parts array<int>, prefix array<long>"
     every = stored(rows.mapInArrow(_prefixes(n, percent, levels), schema), "prefixes")
