@@ -8,6 +8,8 @@ centre by Mahalanobis distance are rejected. Only column functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +37,23 @@ def statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0)
     rows = docs.withColumn("_w", words(text)).withColumn("_lines", lines)
-    # Inside a text a window is known by its hash. A key holds the hash's upper 40 bits and the place,
-    # so equal windows are neighbours once the keys are sorted.
-    window = lambda i: F.shiftleft(F.shiftright(F.xxhash64(*[F.get("_w", i + k) for k in range(3)]), 24), 24).bitwiseOR(i.cast("long"))
+    window = lambda i: F.xxhash64(*[F.get("_w", i + k) for k in range(3)])
     n = F.size("_w")
-    keys = F.when(n >= 4, F.transform(F.sequence(F.lit(0), n - 3), window)).otherwise(F.array().cast("array<bigint>"))
-    rows = rows.withColumn("_keys", F.array_sort(keys))
-    group = lambda key: F.shiftright(key, 24)
-    same = lambda key, i: (group(key) == group(F.get("_keys", i + 1))) | ((i > 0) & (group(key) == group(F.get("_keys", i - 1))))
-    again = F.filter("_keys", lambda key, i: F.coalesce(same(key, i), F.lit(False)))
-    rows = rows.withColumn("_at", F.array_sort(F.transform(again, lambda key: key.bitwiseAND(F.lit((1 << 24) - 1)))))
+    starts = F.when(n >= 4, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
+    # Sorted by their hashes, equal windows are neighbours. In texts of up to 65,536 words a hash of 48 bits
+    # tells windows apart, so it fits into one number with the place; longer ones take whole hashes.
+    packed = F.transform(starts, lambda i: F.shiftleft(F.shiftright(window(i), 16), 16).bitwiseOR(i.cast("long")))
+    pairs = F.transform(starts, lambda i: F.struct(window(i).alias("hash"), i.alias("place")))
+    short = n <= 1 << 16
+    rows = rows.withColumn("_keys", F.when(short, F.array_sort(packed))).withColumn("_pairs", F.when(~short, F.array_sort(pairs)))
+
+    def again(keys: str, group: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+        same = lambda key, i: (group(key) == group(F.get(keys, i + 1))) | ((i > 0) & (group(key) == group(F.get(keys, i - 1))))
+        return F.transform(F.filter(keys, lambda key, i: F.coalesce(same(key, i), F.lit(False))), place)
+
+    of_short = again("_keys", lambda key: F.shiftright(key, 16), lambda key: key.bitwiseAND(F.lit((1 << 16) - 1)))
+    of_long = again("_pairs", lambda key: key["hash"], lambda key: key["place"].cast("long"))
+    rows = rows.withColumn("_at", F.array_sort(F.coalesce(of_short, of_long)))
     covered = F.aggregate(
         F.transform("_at", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("_at", i + 1) - at, F.lit(3)))),
         F.lit(0).cast("long"),
