@@ -29,6 +29,12 @@ def pair_count(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
     return distance_pairs(r, s, eps, **options).agg(_count_column())
 
 
+def pair_count_unique(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
+    """Query A for inputs in which no id is on two rows. Each pair then comes out of the join once, and
+    nothing has to be reduced or made distinct before or after it."""
+    return distance_join_rows(r, s, eps, **options).agg(_count_column())
+
+
 def pair_count_rows(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
     """Query A over row combinations: matching (R row, S row) pairs, repeats counted."""
     return distance_join_rows(r, s, eps, ROW_KEY, ROW_KEY, **options).agg(_count_column())

@@ -89,3 +89,18 @@ def swapped_axis(points: DataFrame, regions: DataFrame) -> DataFrame:
     inside = in_box(F.col("x"), F.col("y"), F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y"))
     swapped = in_box(F.col("y"), F.col("x"), F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y"))
     return joined.where(~inside & swapped).select(*SIDED_POINT_COLUMNS)
+
+
+def repair_points(points: DataFrame, regions: DataFrame) -> DataFrame:
+    """points(region, x, y, ...) with x and y put right where that takes them into their region's box, and
+    `repair`, what was done: 'none', 'shifted' (x by 360), 'swapped' (x and y), 'failed' if nothing helps, or
+    'no_box'. Repaired points stay as they are in another run."""
+    box = ["min_x", "min_y", "max_x", "max_y"]
+    x, y = F.col("x"), F.col("y")
+    tries = [("none", x, y), ("shifted", x - 360, y), ("shifted", x + 360, y), ("swapped", y, x)]
+    made = F.when(F.col("min_x").isNull(), F.struct(F.lit("no_box").alias("repair"), x.alias("x"), y.alias("y")))
+    for name, to_x, to_y in tries:
+        made = made.when(in_box(to_x, to_y, *map(F.col, box)), F.struct(F.lit(name).alias("repair"), to_x.alias("x"), to_y.alias("y")))
+    made = made.otherwise(F.struct(F.lit("failed").alias("repair"), x.alias("x"), y.alias("y")))
+    found = points.join(regions.select("region", *box), "region", "left").withColumn("made", made)
+    return found.select(*[F.col(f"made.{c}").alias(c) if c in ("x", "y") else c for c in points.columns], "made.repair")

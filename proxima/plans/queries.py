@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proxima import storage, tables
 from proxima.functions.geometry import flag_out_of_range, point_label, validate_eps, validate_k
-from proxima.operators import approx, cells, changes, counts, files, graph, history, nearest, quality
+from proxima.operators import approx, cells, changes, counts, files, graph, ground, history, nearest, quality
 from proxima.operators.join import distance_pairs
 from proxima.plans import jobs, requests
 from proxima.sources import results
@@ -98,6 +98,21 @@ def pair_count(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFram
     return counts.pair_count(r, s, eps)
 
 
+def pair_count_unique_ids(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """Query A over the registers of nodes and sites, which hold each id once: one row, pair_count."""
+    eps = validate_eps(eps)
+    r = tables.table(spark, folder, tables.RAIL_NODES).withColumnRenamed("node_id", "id")
+    s = tables.table(spark, folder, tables.LANDMARK_SITES).withColumnRenamed("site_id", "id")
+    return counts.pair_count_unique(r, s, eps)
+
+
+def ground_distance_pairs(spark: SparkSession, folder: str, metres: float = 300.0) -> DataFrame:
+    """(r_id, s_id, distance_m): id pairs within so many metres over the ground."""
+    metres = validate_eps(metres)
+    r, s = _rs(spark, folder)
+    return ground.ground_distance_pairs(r, s, metres)
+
+
 def pair_count_rows(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
     """Query A over row combinations: one row, pair_count."""
     eps = validate_eps(eps)
@@ -312,6 +327,11 @@ def swapped_axis_points(spark: SparkSession, folder: str) -> DataFrame:
     return quality.swapped_axis(_sided_points(spark, folder), tables.table(spark, folder, tables.REGIONS))
 
 
+def point_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(side, src_file, line_no, region, id, x, y, repair): all points, put right by their region's box."""
+    return quality.repair_points(_sided_points(spark, folder), tables.table(spark, folder, tables.REGIONS))
+
+
 def load_flagged_points(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides as one typed point table with out_of_range."""
     return flag_out_of_range(_sided_points(spark, folder))
@@ -487,6 +507,12 @@ def pair_count_by_day(spark: SparkSession, folder: str, eps: float = 0.003) -> D
     return history.pair_count_by_day(r, s, _changes(spark, folder), validate_eps(eps))
 
 
+def dense_spans_job(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 100) -> DataFrame:
+    """(r_id, dense_from, dense_to, peak_count): when each R id was a Query B row, as S changed."""
+    r, s = _rs(spark, folder)
+    return history.dense_spans(r, s, _changes(spark, folder), eps, k)
+
+
 def dense_points_after_changes(spark: SparkSession, folder: str, eps: float = 0.006, k: int = 100) -> DataFrame:
     """Query B against the changed S points."""
     eps, k = validate_eps(eps), validate_k(k)

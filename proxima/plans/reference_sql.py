@@ -68,6 +68,17 @@ DISTANCE_JOIN_PAIRS_SQL = PARSED + f"SELECT DISTINCT r_id, s_id FROM ({matches('
 DISTANCE_JOIN_ROW_PAIRS_SQL = PARSED + f"""
 SELECT r_src_file, r_line_no, s_src_file, s_line_no, r_id, s_id FROM ({matches('3e-3')})"""
 PAIR_COUNT_SQL = PARSED + f"SELECT count(*) AS pair_count FROM (SELECT DISTINCT r_id, s_id FROM ({matches('3e-3')}))"
+PAIR_COUNT_UNIQUE_IDS_SQL = """
+SELECT count(*) AS pair_count FROM rail_nodes a JOIN landmark_sites b ON b.x BETWEEN a.x - 6e-3 AND a.x + 6e-3
+AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 3e-3"""
+GROUND_DISTANCE_PAIRS_SQL = PARSED + """
+, turns AS (SELECT * FROM s CROSS JOIN (VALUES (0), (360), (-360), (720), (-720)) AS t(turn)),
+  met AS (SELECT a.id AS r_id, b.id AS s_id, 2 * 6371008.8 * asin(sqrt(sin(radians(a.y - b.y) / 2) ** 2
+                 + cos(radians(a.y)) * cos(radians(b.y)) * sin(radians(a.x - b.x) / 2) ** 2)) AS d
+          FROM r a JOIN turns b ON b.y BETWEEN a.y - 0.003 AND a.y + 0.003
+           AND (abs(a.y) > 80 OR abs(a.x - b.x - turn) < 0.02)
+          WHERE abs(a.y) <= 90 AND abs(b.y) <= 90 AND abs(a.x) <= 540 AND abs(b.x) <= 540)
+SELECT r_id, s_id, CASE WHEN min(d) < 0.001 THEN 0 ELSE min(d) END AS distance_m FROM met WHERE d <= 300 GROUP BY r_id, s_id"""
 PAIR_COUNT_ROWS_SQL = PARSED + f"SELECT count(*) AS pair_count FROM ({matches('3e-3')})"
 NEIGHBOR_COUNTS_SQL = PARSED + f"""
 SELECT r_id, count(DISTINCT s_id) AS neighbor_count FROM ({matches('3e-3')}) GROUP BY r_id"""
@@ -224,6 +235,15 @@ SWAPPED_AXIS_POINTS_SQL = PARSED + _SIDED + """
 SELECT p.side, p.src_file, p.line_no, p.region, p.id, p.x, p.y FROM pts p JOIN regions g USING (region)
 WHERE NOT (p.x BETWEEN g.min_x AND g.max_x AND p.y BETWEEN g.min_y AND g.max_y)
   AND (p.y BETWEEN g.min_x AND g.max_x AND p.x BETWEEN g.min_y AND g.max_y)"""
+POINT_REPAIR_JOB_SQL = PARSED + _SIDED + """
+, boxed AS (SELECT pts.*, b.region AS box, min_x, min_y, max_x, max_y FROM pts LEFT JOIN regions b USING (region)),
+  tried AS (SELECT *, CASE WHEN box IS NULL THEN 'no_box'
+                   WHEN x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y THEN 'none'
+                   WHEN x - 360 BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y THEN 'down'
+                   WHEN x + 360 BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y THEN 'up'
+                   WHEN y BETWEEN min_x AND max_x AND x BETWEEN min_y AND max_y THEN 'swapped' ELSE 'failed' END AS way FROM boxed)
+SELECT side, src_file, line_no, region, id, CASE way WHEN 'down' THEN x - 360 WHEN 'up' THEN x + 360 WHEN 'swapped' THEN y ELSE x END AS x,
+       CASE way WHEN 'swapped' THEN x ELSE y END AS y, CASE WHEN way IN ('up', 'down') THEN 'shifted' ELSE way END AS repair FROM tried"""
 INPUT_QUALITY_REPORT_SQL = PARSED + """
 , lines AS (SELECT 'R' AS side, * FROM r_parsed UNION ALL SELECT 'S', * FROM s_parsed),
   kept AS (SELECT * FROM lines WHERE reason IS NULL),
@@ -314,6 +334,18 @@ pairs AS (SELECT a.id AS r_id, b.id AS s_id, valid_from, valid_to FROM r a JOIN
 SELECT day, count(DISTINCT (r_id, s_id)) FROM days LEFT JOIN pairs
   ON (valid_from IS NULL OR valid_from < day + INTERVAL 1 DAY) AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)
 GROUP BY day HAVING day IS NOT NULL"""
+DENSE_SPANS_JOB_SQL = _WITH_HISTORY + """,
+pairs AS (SELECT DISTINCT a.id AS r_id, b.id AS s_id, coalesce(valid_from, '-infinity') AS f, coalesce(valid_to, 'infinity') AS t
+          FROM r a JOIN history b ON b.x BETWEEN a.x - 12e-3 AND a.x + 12e-3
+           AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 6e-3),
+crowded AS (SELECT * FROM pairs WHERE r_id IN (SELECT r_id FROM pairs GROUP BY r_id HAVING count(DISTINCT s_id) > 100)),
+moments AS (SELECT r_id, f AS moment FROM crowded UNION SELECT r_id, t FROM crowded),
+counts AS (SELECT m.r_id, moment, count(DISTINCT s_id) AS n FROM moments m LEFT JOIN crowded p
+           ON p.r_id = m.r_id AND f <= moment AND moment < t GROUP BY m.r_id, moment),
+spans AS (SELECT *, lead(moment) OVER (PARTITION BY r_id ORDER BY moment) AS following,
+                 count(*) FILTER (WHERE n <= 100) OVER (PARTITION BY r_id ORDER BY moment) AS span FROM counts)
+SELECT r_id, nullif(min(moment), '-infinity') AS dense_from, nullif(max(following), 'infinity') AS dense_to, max(n) AS peak_count
+FROM spans WHERE n > 100 GROUP BY r_id, span"""
 DENSE_POINTS_AFTER_CHANGES_SQL = (
     PARSED.replace("WITH ", _DEDUP.strip() + ",\n", 1) + _STATE + f"""
 , state_rows AS (SELECT NULL::VARCHAR AS src_file, NULL::BIGINT AS line_no, region, id, x, y FROM state)

@@ -15,6 +15,8 @@ LANDMARK = "landmark_lines"
 CHANGES = "landmark_changes"
 REQUESTS = "run_requests"
 REGIONS = "regions"
+RAIL_NODES = "rail_nodes"
+LANDMARK_SITES = "landmark_sites"
 RAIL_HEADER = "rail_header_lines"
 LANDMARK_HEADER = "landmark_header_lines"
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["rail_lines", "landmark_lines", "landmark_changes", "run_requests", "regions", "rail_header_lines", "landmark_header_lines"]
+TABLES = ["rail_lines", "landmark_lines", "landmark_changes", "run_requests", "regions", "rail_nodes", "landmark_sites", "rail_header_lines", "landmark_header_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
