@@ -88,7 +88,8 @@ def test_block_max_search_equals_full_search():
     full = np.zeros((700, 30))
     for i, (terms, weights) in enumerate(vectors):
         full[i, terms] = weights
-    index = BlockMaxIndex([t for t, _ in vectors], [w for _, w in vectors], 30)
+    rows = np.repeat(np.arange(700), [len(t) for t, _ in vectors])
+    index = BlockMaxIndex(rows, np.concatenate([t for t, _ in vectors]), np.concatenate([w for _, w in vectors]), 700, 30)
     for terms, weights in (vector() for _ in range(100)):
         scores = full[:, terms] @ weights
         last = max(np.sort(scores)[-10], 1e-12)
@@ -107,6 +108,24 @@ def test_toxic_texts_score_high_on_held_out_rows(spark):
     assert {row.score for row in score_toxicity(frame(spark, rows), labels.limit(0)).collect()} == {0.0}
 
 
+def test_a_label_has_no_part_in_the_score_of_its_document(spark):
+    rows = [(i, f"plain words number{i} here" + (" you vilethng" if i % 4 == 0 else ""), None, None, None, None) for i in range(100)]
+    before, after = (
+        {row.doc_id: row for row in score_toxicity(frame(spark, rows), spark.createDataFrame(
+            [(i, int((i % 4 == 0) != (i == changed))) for i in range(100)], "doc_id LONG, label INT")).collect()}
+        for changed in (None, 8)
+    )
+    assert before[8] == after[8] and before != after
+    assert all(row.evidence and i not in [x.doc_id for x in row.evidence] for i, row in before.items())
+
+
+def test_toxicity_of_tables_without_rows_or_words(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id LONG, label INT")
+    assert score_toxicity(frame(spark, []), labels).count() == 0
+    rows = [(i, text, None, None, None, None) for i, text in ((1, None), (2, ""), (None, " .,"))]
+    assert [row.score for row in score_toxicity(frame(spark, rows), labels).collect()] == [0.0] * 3
+
+
 def test_junk_is_an_outlier_and_plain_texts_stay(spark):
     rows = [(i, " ".join(f"w{(i * 7 + j * j) % 997}" for j in range(60 + i % 40)), "en", None, "x", 1) for i in range(150)]
     junk = " ".join(f"w{j}###$$$" for j in range(80))
