@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proxima import storage, tables
 from proxima.functions.geometry import flag_out_of_range, point_label, validate_eps, validate_k
-from proxima.operators import approx, cells, changes, counts, files, graph, ground, history, nearest, quality
+from proxima.operators import approx, cells, changes, counts, files, graph, greedy, ground, history, nearest, quality
 from proxima.operators.join import distance_pairs
 from proxima.plans import jobs, requests
 from proxima.sources import results
@@ -596,6 +596,21 @@ def landmark_density_clusters(spark: SparkSession, folder: str, eps: float = 0.0
     return graph.density_clusters(tables.landmark_points(spark, folder), validate_eps(eps), min_count)
 
 
+def register_link_job(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(site_id, landmark_id, distance): each registered site with the S id linked to it, closest pairs first, or
+    nulls. No S id is linked twice."""
+    sites = tables.table(spark, folder, tables.LANDMARK_SITES).select(F.col("site_id").alias("id"), "x", "y")
+    links = greedy.link_closest(sites, tables.landmark_points(spark, folder), validate_eps(eps))
+    links = links.select(F.col("r_id").alias("id"), F.col("s_id").alias("landmark_id"), "distance")
+    return sites.select("id").distinct().join(links, "id", "left").withColumnRenamed("id", "site_id")
+
+
+def landmark_cover_job(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
+    """(pick, s_id, newly_reached, total_reached): S ids that together reach every R id with any S id within eps,
+    the most useful first."""
+    return greedy.cover(distance_join_pairs(spark, folder, eps))
+
+
 def approx_pair_count(spark: SparkSession, folder: str, eps: float = 0.003) -> DataFrame:
     """(estimate) of Query A."""
     r, s = _rs(spark, folder)
