@@ -14,7 +14,7 @@ from proxima.llm import repeats
 from proxima.llm.hashing import pieces
 from proxima.llm.repeats import covered
 from proxima.llm.run_index import repeated_windows
-from proxima.llm.work import doc_id, stored, texts
+from proxima.llm.work import numbered, stored
 
 #: Bytes of the strings that one index is built over.
 BLOCK = 1 << 19
@@ -84,8 +84,9 @@ def _indexed(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
-    """texts() of the documents with `cuts`, the ranges of bytes covered by a string of width bytes
-    that also starts anywhere else, in the same document or another.
+    """(id, mark, text, doc_id) of the documents with `cuts`, the ranges of bytes covered by a string of width
+    bytes that also starts anywhere else, in the same document or another. id is the number of the row, so
+    rows whose doc_id is null or repeated have cuts of their own.
 
     Strings whose anchor occurs once cannot repeat. Spans that occur twice or more repeat as a
     whole. The rest, spans that share an anchor but differ, are grouped by anchor, and a run-length
@@ -93,7 +94,8 @@ def repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
     not indexed; its strings' hashes are counted in Spark instead, with the same result. Null and
     empty texts and those below width bytes have no cuts; repeated rows are copies of each other.
     """
-    rows = texts(docs)
+    rows, number = numbered(docs.select("doc_id", "text"))
+    rows = rows.select(F.col(number).alias("id"), F.lit(0).cast("long").alias("mark"), F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long"))
     windows = repeats.Windows(repeats.bytes_of, width, min(32, width))
     spans = repeats.repeated_spans(rows, windows)
     kinds = repeats.variants(spans)
@@ -136,20 +138,17 @@ def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)])
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id"),
+                batch.column("doc_id"),
                 pa.array(np.diff(offsets)),
                 pa.array(removed),
                 pa.array(runs),
                 pa.array([left[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
             ],
-            ["id", "n_bytes", "n_removed", "n_spans", "kept"],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
 
 def remove_repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): the bytes that stay, and how many runs of bytes
     went."""
-    kept = repeated_bytes(docs, width).mapInArrow(
-        _kept, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
-    return kept.select(doc_id(), "n_bytes", "n_removed", "n_spans", "kept")
+    return repeated_bytes(docs, width).mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

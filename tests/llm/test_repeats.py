@@ -52,6 +52,22 @@ def test_repeated_passages(spark):
         assert (got[i].n_words, got[i].n_removed, bytes(got[i].kept)) == (len(words), sum(cut), kept)
 
 
+def test_rows_that_share_a_doc_id_keep_their_own_bytes(spark):
+    # So many different texts that hashes of 24 bits would take some for the same.
+    passage, width = " ".join(f"p{i}" for i in range(30)), 60
+    raw = [f"{'ab'[i % 2] * (i % 70)}{i} {passage}".encode() for i in range(12_000)]
+    counts = Counter(x[j : j + width] for x in raw for j in range(len(x) - width + 1))
+    expected = []
+    for text in raw:
+        cut = bytearray(len(text))
+        for j in range(len(text) - width + 1):
+            if counts[text[j : j + width]] > 1:
+                cut[j : j + width] = b"\1" * width
+        expected.append(bytes(x for x, gone in zip(text, cut) if not gone))
+    got = remove_repeated_strings(frame(spark, [(None, x.decode(), None, None, None, None) for x in raw]), width).collect()
+    assert {row.doc_id for row in got} == {None} and sorted(bytes(row.kept) for row in got) == sorted(expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_strings(frame(spark, [])).count() == 0
     assert remove_repeated_passages(frame(spark, [])).count() == 0
