@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxima.llm.hashing import Ranges, byte_values, pieces, signed, sliding_minimum, word_hashes
-from proxima.llm.work import stored
+from proxima.llm.work import noted, remove, stored
 
 #: Values and text bounds of a piece.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -98,10 +98,13 @@ def count_of(spot: Column) -> Column:
 
 def repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     """(anchor, span, id, spot) of every span whose anchor occurs more than once."""
-    every = stored(texts.mapInArrow(_spans(windows), "anchor long, span long, id long, spot long"), "spans")
-    # Stored first, so that the join gets an exchange of its own, which Spark can split at a hot anchor.
-    again = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
-    return stored(every.join(again, "anchor", "left_semi"), "repeated-spans")
+    with noted() as folders:
+        every = stored(texts.mapInArrow(_spans(windows), "anchor long, span long, id long, spot long"), "spans")
+        # Stored first, so that the join gets an exchange of its own, which Spark can split at a hot anchor.
+        again = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    found = stored(every.join(again, "anchor", "left_semi"), "repeated-spans")
+    remove(texts.sparkSession, folders)
+    return found
 
 
 def variants(spans: DataFrame) -> DataFrame:

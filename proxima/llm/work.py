@@ -70,7 +70,8 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
         return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
     files = sorted(row[0] for row in at.select("_file").distinct().collect())
     first = docs.sparkSession.createDataFrame([(file, i << 40) for i, file in enumerate(files)], "_file string, _first long")
-    return at.join(first, "_file").withColumn(name, F.col("_first") + F.col(name)).drop("_file", "_first"), name
+    # The names are in memory already. Without the hint Spark doesn't know how few they are and moves all texts.
+    return at.join(F.broadcast(first), "_file").withColumn(name, F.col("_first") + F.col(name)).drop("_file", "_first"), name
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
