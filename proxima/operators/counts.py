@@ -3,8 +3,8 @@
 Every function takes point DataFrames (id, x, y and, where needed, region or row identity) and
 returns a lazy DataFrame. Id-level results count distinct (r_id, s_id) pairs; the *_rows
 variants count matching row combinations, so repeated ids and repeated lines count each time.
-Multi-threshold results run one join at the largest threshold and keep the smallest distance
-per id pair, so a whole sweep costs one join instead of one per setting.
+Id-level counts come from key_counts, which makes no pairs; one pass at the largest threshold
+answers all thresholds of a sweep.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.geometry import validate_eps, validate_k
-from proxima.operators.join import distance_join, distance_join_rows, distance_pairs, rows_near
+from proxima.operators.join import distance_join, distance_join_rows, rows_near
+from proxima.operators.tally import key_counts
 
 ROW_KEY = ("src_file", "line_no")
 
@@ -24,9 +25,9 @@ def _count_column(name: str = "pair_count") -> Column:
     return F.count(F.lit(1)).alias(name)
 
 
-def pair_count(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
+def pair_count(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     """Query A: one row, pair_count = number of distinct (r_id, s_id) within eps (0 if none)."""
-    return distance_pairs(r, s, eps, **options).agg(_count_column())
+    return key_counts(r, s, [eps]).agg(F.coalesce(F.sum("n0"), F.lit(0)).alias("pair_count"))
 
 
 def pair_count_unique(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
@@ -46,20 +47,15 @@ def row_pairs(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
     return rows.select("r_src_file", "r_line_no", "s_src_file", "s_line_no", "r_id", "s_id")
 
 
-def neighbor_counts(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
-    """Per R id, the number of distinct S ids within eps. Ids without neighbors are absent.
+def neighbor_counts(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
+    """Per R id, the number of distinct S ids within eps. Ids without neighbors are absent."""
+    return key_counts(r, s, [eps]).withColumnRenamed("n0", "neighbor_count")
 
-    The distinct pairs are shuffled on (r_id, s_id) and the count per r_id is a partial plus
-    final aggregate, so one R id with very many neighbors never lands whole in one task.
-    """
-    pairs = distance_pairs(r, s, eps, **options)
-    return pairs.groupBy("r_id").agg(_count_column("neighbor_count"))
 
-
-def dense_points(r: DataFrame, s: DataFrame, eps: float, k: int, **options) -> DataFrame:
+def dense_points(r: DataFrame, s: DataFrame, eps: float, k: int) -> DataFrame:
     """Query B: R ids with strictly more than k distinct S ids within eps, with the count."""
     k = validate_k(k)
-    return neighbor_counts(r, s, eps, **options).where(F.col("neighbor_count") > F.lit(k))
+    return neighbor_counts(r, s, eps).where(F.col("neighbor_count") > F.lit(k))
 
 
 def dense_points_rows(r: DataFrame, s: DataFrame, eps: float, k: int, **options) -> DataFrame:
@@ -70,10 +66,9 @@ def dense_points_rows(r: DataFrame, s: DataFrame, eps: float, k: int, **options)
     return counts.where(F.col("neighbor_count") > F.lit(k))
 
 
-def reverse_neighbor_counts(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
+def reverse_neighbor_counts(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     """Per S id, the number of distinct R ids within eps."""
-    pairs = distance_pairs(r, s, eps, **options)
-    return pairs.groupBy("s_id").agg(_count_column("neighbor_count"))
+    return neighbor_counts(s, r, eps).withColumnRenamed("r_id", "s_id")
 
 
 def landmarks_near(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
@@ -161,30 +156,26 @@ def _unpivot(one_row: DataFrame, names: list[str], key: str, values: list, value
     return one_row.selectExpr(f"stack({len(names)}, {pairs}) AS ({key}, {value_name})")
 
 
-def pair_count_sweep(r: DataFrame, s: DataFrame, eps_values: Sequence[float], **options) -> DataFrame:
-    """Query A for several thresholds from one join at the largest: (epsilon, pair_count)."""
+def pair_count_sweep(r: DataFrame, s: DataFrame, eps_values: Sequence[float]) -> DataFrame:
+    """Query A for several thresholds from one pass at the largest: (epsilon, pair_count)."""
     eps_values = thresholds(eps_values)
-    pairs = distance_join(r, s, max(eps_values), with_distance=True, **options)
-    names = [f"c{i}" for i in range(len(eps_values))]
-    counts = pairs.agg(*[F.count_if(F.col("distance") <= F.lit(e)).alias(n) for e, n in zip(eps_values, names)])
+    names = [f"n{i}" for i in range(len(eps_values))]
+    counts = key_counts(r, s, eps_values).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
     rows = _unpivot(counts, names, "epsilon", [float(e) for e in eps_values], "pair_count")
     return rows.select(F.col("epsilon").cast("double"), F.col("pair_count").cast("bigint"))
 
 
 def dense_point_count(
-    r: DataFrame, s: DataFrame, eps_values: Sequence[float], k_values: Sequence[int], **options
+    r: DataFrame, s: DataFrame, eps_values: Sequence[float], k_values: Sequence[int]
 ) -> DataFrame:
     """Query B record counts for every (epsilon, k): the number of R ids with strictly more
-    than k distinct S ids within epsilon. One join at the largest epsilon; per R id one
-    conditional count per epsilon; then one conditional count per setting. An id without any
+    than k distinct S ids within epsilon. One pass counts the S ids of each R id within every
+    epsilon; then there is one conditional count per setting. An id without any
     pair within an epsilon never counts for it, even when k is negative."""
     eps_values = thresholds(eps_values)
     k_values = [validate_k(k) for k in k_values]
-    pairs = distance_join(r, s, max(eps_values), with_distance=True, **options)
     enames = [f"n{i}" for i in range(len(eps_values))]
-    per_id = pairs.groupBy("r_id").agg(
-        *[F.count_if(F.col("distance") <= F.lit(e)).alias(n) for e, n in zip(eps_values, enames)]
-    )
+    per_id = key_counts(r, s, eps_values)
     settings = [(e, k) for e in eps_values for k in k_values]
     snames = [f"s{i}" for i in range(len(settings))]
     counts = per_id.agg(

@@ -73,27 +73,21 @@ def _hot_cells(home: DataFrame, reach_home: DataFrame, reach_cells_away: int, bl
     )
 
 
-def distance_join_rows(
+def meeting(
     r: DataFrame,
     s: DataFrame,
     eps: float,
-    r_cols: Sequence[str] = ("id",),
-    s_cols: Sequence[str] = ("id",),
+    r_cols: Sequence[str],
+    s_cols: Sequence[str],
     *,
-    with_distance: bool = False,
     cell_factor: float = 2.0,
     replicate: str = "r",
     salt: bool = True,
     salt_block: int = DEFAULT_SALT_BLOCK,
     hot: DataFrame | None = None,
-) -> DataFrame:
-    """All matching (R row, S row) combinations, repeats kept.
-
-    r and s need columns x, y and the columns named in r_cols / s_cols, which come out prefixed
-    r_ and s_. Rows with a null, NaN or infinite coordinate never match. cell_factor sets the
-    cell side to cell_factor * eps; replicate chooses which side is copied to neighbor cells.
-    """
-    eps = validate_eps(eps)
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The side in its home cell, the side copied to the cells it reaches, and the columns on which every pair
+    within eps meets exactly once."""
     home, reach, home_df, reach_df, reach_home, away = _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate)
 
     if salt and hot is None:
@@ -117,7 +111,33 @@ def distance_join_rows(
         keys = ["cx", "cy", "ra", "sb"]
     else:
         keys = ["cx", "cy"]
+    return home, reach, keys
+
+
+def distance_join_rows(
+    r: DataFrame,
+    s: DataFrame,
+    eps: float,
+    r_cols: Sequence[str] = ("id",),
+    s_cols: Sequence[str] = ("id",),
+    *,
+    with_distance: bool = False,
+    cell_factor: float = 2.0,
+    replicate: str = "r",
+    salt: bool = True,
+    salt_block: int = DEFAULT_SALT_BLOCK,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """All matching (R row, S row) combinations, repeats kept.
 
+    r and s need columns x, y and the columns named in r_cols / s_cols, which come out prefixed
+    r_ and s_. Rows with a null, NaN or infinite coordinate never match. cell_factor sets the
+    cell side to cell_factor * eps; replicate chooses which side is copied to neighbor cells.
+    """
+    eps = validate_eps(eps)
+    home, reach, keys = meeting(
+        r, s, eps, r_cols, s_cols, cell_factor=cell_factor, replicate=replicate, salt=salt, salt_block=salt_block, hot=hot
+    )
     joined = home.join(reach, keys, "inner")
     distance = point_distance(F.col("r_x"), F.col("r_y"), F.col("s_x"), F.col("s_y"))
     matched = joined.where(distance <= F.lit(eps))
@@ -183,11 +203,12 @@ def positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]
     constant state, so a key held by a third of all rows is still combined map-side. Only the
     rows of keys with several positions are fetched again (a semi-join on the key)."""
     pts = _finite(df).select(*cols, "x", "y")
-    spread = pts.groupBy(*cols).agg(F.min(F.struct("x", "y")).alias("lo"), F.max(F.struct("x", "y")).alias("hi"))
-    single = spread.where(F.col("lo") == F.col("hi")).select(
-        *cols, F.col("lo.x").alias("x"), F.col("lo.y").alias("y")
-    )
-    keys = spread.where(F.col("lo") != F.col("hi")).select(*[F.col(c).alias("_k_" + c) for c in cols])
+    # Plain numbers, unlike structs, are aggregated in place, without sorting the rows first.
+    ends = [end(c).alias(f"_{name}_{c}") for c in ("x", "y") for name, end in (("low", F.min), ("high", F.max))]
+    spread = pts.groupBy(*cols).agg(*ends)
+    one = (F.col("_low_x") == F.col("_high_x")) & (F.col("_low_y") == F.col("_high_y"))
+    single = spread.where(one).select(*cols, F.col("_low_x").alias("x"), F.col("_low_y").alias("y"))
+    keys = spread.where(~one).select(*[F.col(c).alias("_k_" + c) for c in cols])
     cond = [pts[c].eqNullSafe(keys["_k_" + c]) for c in cols]
     multi = pts.join(keys, cond, "left_semi").dropDuplicates()
     return single, multi
