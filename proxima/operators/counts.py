@@ -82,14 +82,6 @@ def landmarks_far(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
     return all_ids.join(landmarks_near(r, s, eps), "s_id", "left_anti")
 
 
-def nearest_within(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
-    """Per S id with a match, the nearest R id within eps and the distance. Ties go to the
-    smallest R id in binary text order."""
-    rows = distance_join(r, s, eps, with_distance=True, **options)
-    best = rows.groupBy("s_id").agg(F.min(F.struct("distance", "r_id")).alias("best"))
-    return best.select("s_id", F.col("best.r_id").alias("r_id"), F.col("best.distance").alias("distance"))
-
-
 def pair_distances(r: DataFrame, s: DataFrame, eps: float, **options) -> DataFrame:
     """Distinct id pairs within eps, each with its smallest row-combination distance."""
     return distance_join(r, s, eps, with_distance=True, **options)

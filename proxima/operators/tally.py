@@ -115,3 +115,30 @@ def key_counts(r: DataFrame, s: DataFrame, eps_values: Sequence[float], r_cols:
     each = met.groupBy(*r_keys, *s_keys, "paired").agg(F.min("square").alias("square"), *sums)
     once = [(F.col(n) + (F.col("paired") & (F.col("square") <= F.lit(limit))).cast("long")).alias(n) for limit, n in zip(limits, names)]
     return each.select(*r_keys, *once).groupBy(*r_keys).agg(*sums)
+
+
+def nearest_within(r: DataFrame, s: DataFrame, eps: float) -> DataFrame:
+    """(s_id, r_id, distance): per S id with a match, the nearest R id within eps, ties to the smallest R id in
+    binary text order. Each tile gives one row at most per S row, whatever number of R rows is near."""
+    eps = validate_eps(eps)
+    options = dict(cell_factor=TILE, replicate="s", salt_block=TILE_ROWS)
+    r, s = (storage.stored(side.select("id", "x", "y"), "points") for side in (r, s))
+    hot = storage.stored(hot_cell_plan(s, r, eps, **options), "hot-cells")
+    # The side in its home tile is called r by the join; here it is S.
+    home, reach, tile = meeting(s, r, eps, ["id"], ["id"], hot=hot, **options)
+
+    def choose(own: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("s_id")
+        best, chosen = np.full(len(own), np.inf), np.full(len(own), len(others))
+        for i, j, squares in near_blocks(*(side[c].to_numpy() for side, c in ((own, "r_x"), (own, "r_y"), (others, "s_x"), (others, "s_y"))), eps):
+            # A point's R points all come in one block. Distances may tie where their squares do not.
+            distances = np.sqrt(squares, out=squares)
+            best[i] = distances.min(axis=1)
+            chosen[i] = np.where(distances == best[i][:, None], j, len(others)).min(axis=1)
+        rows = np.flatnonzero(best <= eps)
+        found = [own["r_id"].take(pa.array(rows)), others["s_id"].take(pa.array(chosen[rows])), pa.array(best[rows])]
+        return pa.table(found, names=["s_id", "r_id", "distance"])
+
+    each = home.groupBy(*tile).cogroup(reach.groupBy(*tile)).applyInArrow(choose, "s_id STRING, r_id STRING, distance DOUBLE")
+    first = each.groupBy("s_id").agg(F.min(F.struct("distance", "r_id")).alias("first"))
+    return first.select("s_id", "first.r_id", "first.distance")

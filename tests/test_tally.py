@@ -42,3 +42,13 @@ def test_keys_with_one_position_leave_no_pairs(spark):
 def test_square_limit_is_the_last_one_within(eps):
     limit = tally.square_limit(eps)
     assert math.sqrt(limit) <= eps < math.sqrt(math.nextafter(limit, math.inf))
+
+
+def test_nearest_within_takes_the_smallest_id_of_ties(spark):
+    r = [("b", 0.0, 1.0), ("a", 0.0, -1.0), ("B", 1.0, 0.0), ("far", 9.0, 9.0), ("c", 5.0, 0.0), ("c", 5.5, 0.0)]
+    s = [("p", 0.0, 0.0), ("q", 5.4, 0.0), ("q", 20.0, 0.0), ("alone", -9.0, 0.0)]
+    schema = "id STRING, x DOUBLE, y DOUBLE"
+    found = tally.nearest_within(spark.createDataFrame(r, schema), spark.createDataFrame(s, schema), 2.0)
+    assert {tuple(row) for row in found.collect()} == {("p", "B", 1.0), ("q", "c", 5.5 - 5.4)}
+    # Rows are chosen in the tiles, before anything is grouped by id.
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
