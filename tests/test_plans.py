@@ -2,6 +2,7 @@
 
 from proxima import tables
 from proxima.operators import counts
+from proxima.operators.ground import ground_distance_pairs
 from proxima.operators.join import distance_pairs
 
 
@@ -21,3 +22,9 @@ def test_scan_reads_only_the_line_column(spark, small):
     r, s = tables.rail_points(spark, small), tables.landmark_points(spark, small)
     text = distance_pairs(r, s, 0.003)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in text or "struct<line:string>" in text
+
+
+def test_ground_pairs_of_ids_with_one_position_are_not_shuffled(spark, small):
+    r, s = tables.rail_points(spark, small), tables.landmark_points(spark, small)
+    top = plan_text(ground_distance_pairs(r, s, 300.0)).split("Union")[0]
+    assert "Aggregate" not in top and "Exchange" not in top
