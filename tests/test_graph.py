@@ -3,6 +3,7 @@
 import random
 
 from proxima.operators import graph
+from proxima.operators.tile_groups import tile_groups
 from tests.helpers import brute_pairs, points_df
 
 
@@ -108,3 +109,13 @@ def test_density_clusters_on_the_tables(spark, small):
             expected[i] = (False, min(near) if near else None)
     got = {r.id: (r.is_core, r.cluster_id) for r in queries.landmark_density_clusters(spark, small).collect()}
     assert got == expected
+
+
+def test_a_crowd_is_grouped_without_its_links(spark):
+    rnd = random.Random(3)
+    pts = [(f"C{i:04d}", rnd.uniform(0, 0.002), rnd.uniform(0, 0.002)) for i in range(1000)] + [("far", 1e30, 1e30), ("near", 0.0, 0.0045)]
+    found = tile_groups(points_df(spark, pts), 0.003)
+    assert found.count() < 5 * len(pts)
+    got = {r.id: (r.group_id, r.group_size) for r in graph.link_groups(points_df(spark, pts), 0.003).collect()}
+    links = {(a, b) for a, b in brute_pairs(pts, pts, 0.003) if a != b}
+    assert got == union_find({p[0] for p in pts}, links)
