@@ -1,11 +1,10 @@
 """Query A and Query B kept current while S lines arrive as a stream.
 
-R is a static point table. Each micro-batch of S lines is parsed by the lenient rule, copied to
-the grid cells its eps-box reaches and joined with R's home cells (a stream-static join), and
-the distinct (r_id, s_id) pairs are tracked by a stateful deduplication, so an S id arriving
-again in a later batch is never counted twice. Counts then flow through a streaming
-aggregation in update mode into a snapshot table. Progress, deduplication state and the
-aggregation state live in the checkpoint, so a stopped query resumes without recounting.
+R is a static point table. Each micro-batch of S lines is parsed by the lenient rule and stored, and the
+neighbors that its S ids add to each R id are counted in tiles, without making or keeping the pairs. An S id
+that came in an earlier batch adds only what was not near before. The counts are the sum of what all batches
+added. Every batch writes folders of its own from those of earlier ones, so one repeated after a stop
+counts once.
 """
 
 from __future__ import annotations
@@ -13,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxima import storage
 from proxima.functions.geometry import validate_eps, validate_k
 from proxima.operators.join import distance_join_rows
+from proxima.operators.tally import key_counts
 from proxima.sources import snapshots
 from proxima.sources.lines import LINE_COLUMNS, read_points
 
@@ -32,13 +33,21 @@ def line_stream(spark: SparkSession, folder: str, glob: str | None = None, files
     return reader.parquet(folder).select(*LINE_COLUMNS)
 
 
-def stream_pairs(r_points: DataFrame, s_lines: DataFrame, eps: float) -> DataFrame:
-    """Distinct (r_id, s_id) pairs within eps as a stream (stateful deduplication)."""
-    eps = validate_eps(eps)
-    r = r_points.select("id", "x", "y").dropDuplicates()
-    s = read_points(s_lines).select("id", "x", "y")
-    rows = distance_join_rows(r, s, eps, ("id",), ("id",), salt=False)
-    return rows.dropDuplicates(["r_id", "s_id"])
+def _apply_batch(lines: DataFrame, batch_id: int, r: DataFrame, eps: float, table: str) -> DataFrame:
+    """Store the batch's points and what they add to the neighbor counts; return all counts (r_id, n0) so far."""
+    spark, batch_id = lines.sparkSession, int(batch_id)
+    read_points(lines).select("id", "x", "y").write.mode("overwrite").parquet(f"{table}/points/batch={batch_id}")
+    came = spark.read.schema("id STRING, x DOUBLE, y DOUBLE, batch BIGINT").parquet(f"{table}/points").where(F.col("batch") <= batch_id)
+    ids = came.where(F.col("batch") == batch_id).select("id").distinct()
+    points = storage.stored(came.join(ids, "id", "left_semi"), "stream-points")
+    # An id that came before may be near more R ids now; those it was near already count no second time.
+    added, earlier = key_counts(r, points, [eps]), points.where(F.col("batch") < batch_id)
+    if not earlier.isEmpty():
+        added = added.unionByName(key_counts(r, earlier, [eps]).withColumn("n0", -F.col("n0")))
+    added = added.groupBy("r_id").agg(F.sum("n0").alias("n0")).where(F.col("n0") > 0)
+    added.write.mode("overwrite").parquet(f"{table}/added/batch={batch_id}")
+    counts = spark.read.schema("r_id STRING, n0 BIGINT, batch BIGINT").parquet(f"{table}/added").where(F.col("batch") <= batch_id)
+    return counts.groupBy("r_id").agg(F.sum("n0").alias("n0"))
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True, timeout: float | None = None):
@@ -52,6 +61,15 @@ def _run(query_writer, checkpoint: str, available_now: bool = True, timeout: flo
     return query
 
 
+def stream_pairs(r_points: DataFrame, s_lines: DataFrame, eps: float) -> DataFrame:
+    """Distinct (r_id, s_id) pairs within eps as a stream (stateful deduplication)."""
+    eps = validate_eps(eps)
+    r = r_points.select("id", "x", "y").dropDuplicates()
+    s = read_points(s_lines).select("id", "x", "y")
+    rows = distance_join_rows(r, s, eps, ("id",), ("id",), salt=False)
+    return rows.dropDuplicates(["r_id", "s_id"])
+
+
 def pair_count(r_points: DataFrame, s_lines: DataFrame, eps: float, table: str, checkpoint: str, **run) -> None:
     """Keep the one-row (pair_count) table current as S lines arrive."""
     total = stream_pairs(r_points, s_lines, eps).groupBy().agg(F.count(F.lit(1)).alias("pair_count"))
@@ -64,17 +82,15 @@ def pair_count(r_points: DataFrame, s_lines: DataFrame, eps: float, table: str,
 def neighbor_counts(
     r_points: DataFrame, s_lines: DataFrame, eps: float, table: str, checkpoint: str, k: int | None = None, **run
 ) -> None:
-    """Upsert (r_id, neighbor_count) into the table as S lines arrive; with k, only ids whose
+    """Keep the (r_id, neighbor_count) table current as S lines arrive; with k, only ids whose
     count has passed k are reported (counts never go down, so they stay)."""
-    counts = stream_pairs(r_points, s_lines, eps).groupBy("r_id").agg(F.count(F.lit(1)).alias("neighbor_count"))
-    threshold = None if k is None else validate_k(k)
+    eps, threshold = validate_eps(eps), 0 if k is None else validate_k(k)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if threshold is None else batch.where(F.col("neighbor_count") > F.lit(threshold))
-        snapshots.upsert(rows, batch_id, table, ["r_id"])
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = _apply_batch(batch, batch_id, r_points, eps, table).withColumnRenamed("n0", "neighbor_count")
+        snapshots.replace(counts.where(F.col("neighbor_count") > F.lit(threshold)), batch_id, table)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, **run)
+    return _run(s_lines.writeStream.foreachBatch(count), checkpoint, **run)
 
 
 def read_pair_count(spark: SparkSession, table: str) -> DataFrame:
