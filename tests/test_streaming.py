@@ -33,6 +33,8 @@ def test_neighbor_counts_survive_restart(spark, small):
     expected = {(x.r_id, x.neighbor_count) for x in counts.neighbor_counts(r, read_points(lines), 0.003).collect()}
     assert 0 < partial <= len(expected)
     assert got == expected
+    # What is kept between batches are points and counts, not the pairs.
+    assert "state" not in storage.list_dirs(spark, checkpoint)
 
 
 def test_pair_count_and_dense_points_stream(spark, small):
