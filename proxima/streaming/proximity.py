@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from proxima import storage
 from proxima.functions.geometry import validate_eps, validate_k
-from proxima.operators.join import distance_join_rows
 from proxima.operators.tally import key_counts
 from proxima.sources import snapshots
 from proxima.sources.lines import LINE_COLUMNS, read_points
@@ -61,22 +60,15 @@ def _run(query_writer, checkpoint: str, available_now: bool = True, timeout: flo
     return query
 
 
-def stream_pairs(r_points: DataFrame, s_lines: DataFrame, eps: float) -> DataFrame:
-    """Distinct (r_id, s_id) pairs within eps as a stream (stateful deduplication)."""
+def pair_count(r_points: DataFrame, s_lines: DataFrame, eps: float, table: str, checkpoint: str, **run) -> None:
+    """Keep the one-row (pair_count) table current as S lines arrive."""
     eps = validate_eps(eps)
-    r = r_points.select("id", "x", "y").dropDuplicates()
-    s = read_points(s_lines).select("id", "x", "y")
-    rows = distance_join_rows(r, s, eps, ("id",), ("id",), salt=False)
-    return rows.dropDuplicates(["r_id", "s_id"])
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        total = _apply_batch(batch, batch_id, r_points, eps, table).agg(F.coalesce(F.sum("n0"), F.lit(0)).alias("pair_count"))
+        snapshots.replace(total, batch_id, table)
 
-def pair_count(r_points: DataFrame, s_lines: DataFrame, eps: float, table: str, checkpoint: str, **run) -> None:
-    """Keep the one-row (pair_count) table current as S lines arrive."""
-    total = stream_pairs(r_points, s_lines, eps).groupBy().agg(F.count(F.lit(1)).alias("pair_count"))
-    writer = total.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: snapshots.replace(batch, batch_id, table)
-    )
-    return _run(writer, checkpoint, **run)
+    return _run(s_lines.writeStream.foreachBatch(count), checkpoint, **run)
 
 
 def neighbor_counts(
