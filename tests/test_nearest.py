@@ -40,6 +40,13 @@ def test_nearest_on_the_line_tables(spark, small):
     assert {tuple(row) for row in nearest(r, s).collect()} == by_definition(points(r), points(s), 5)
 
 
+def test_nearest_broadcasts_no_tables(spark):
+    """Small files of cells can be large in memory, so the driver never collects them."""
+    points = points_df(spark, [(f"p{i}", i / 1000, i % 7 / 1000) for i in range(40)] + [("far", 50.0, 50.0)])
+    plan = nearest(points, points)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_near_and_candidates_hold_every_match(spark):
     draw = np.random.default_rng(3)
     make = lambda name, n: [(f"{name}{i}", *draw.normal(0, 1, 2).tolist()) for i in range(n)]
