@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from proxima.functions.grid import cell_index, expand_cells
 
+#: Cells are grouped in tiles of 2**TILE_BITS cells a side.
+TILE_BITS = 6
+
 
 def _home(points: DataFrame, g: float) -> DataFrame:
     return points.select(cell_index(F.col("x"), g).alias("cx"), cell_index(F.col("y"), g).alias("cy"))
@@ -54,15 +57,15 @@ def cell_groups(r: DataFrame, s: DataFrame, cell_size: float) -> DataFrame:
     """(cx, cy, r_ids, s_ids): per cell, the ids of all rows copied there from their 3 by 3
     block, sorted, repeats kept; an absent side gives an empty list.
 
-    Each output row holds a whole cell's ids, so its size follows the densest cell; the lists
-    are built by a partial (map-side) collect per cell and merged once after the shuffle."""
-    tagged = (
-        expand_cells(r.select("id", "x", "y"), cell_size).select("cx", "cy", "id", F.lit(True).alias("is_r"))
-        .unionByName(
-            expand_cells(s.select("id", "x", "y"), cell_size).select("cx", "cy", "id", F.lit(False).alias("is_r"))
-        )
-    )
-    grouped = tagged.groupBy("cx", "cy").agg(
+    Each output row holds a whole cell's ids, so its size follows the densest cell. Points are shuffled
+    once to the square tile of cells they lie in, or to several at its edge. The nine copies of a point are
+    made inside the tile, where its cells are grouped without moving them again."""
+    tile = lambda cell: F.shiftright(cell, TILE_BITS)
+    near = lambda cell: F.explode(F.array_distinct(F.array(tile(cell - 1), tile(cell + 1))))
+    points = r.select("id", "x", "y", F.lit(True).alias("is_r")).unionByName(s.select("id", "x", "y", F.lit(False).alias("is_r")))
+    points = points.withColumn("tx", near(cell_index(F.col("x"), cell_size))).withColumn("ty", near(cell_index(F.col("y"), cell_size)))
+    copies = expand_cells(points.repartition("tx", "ty"), cell_size)
+    grouped = copies.where((tile(F.col("cx")) == F.col("tx")) & (tile(F.col("cy")) == F.col("ty"))).groupBy("tx", "ty", "cx", "cy").agg(
         F.collect_list(F.when(F.col("is_r"), F.col("id"))).alias("r_ids"),
         F.collect_list(F.when(~F.col("is_r"), F.col("id"))).alias("s_ids"),
     )

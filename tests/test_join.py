@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.geometry import validate_eps
 from proxima.operators import counts
+from proxima.operators.cells import cell_groups
 from proxima.operators.join import distance_join_rows, distance_pairs
 from tests.helpers import brute_pairs, brute_row_pairs, points_df
 
@@ -119,3 +120,9 @@ def test_grid_join_equals_brute_force(spark, r, s, eps):
     assert mirrored == brute_pairs(r, s, eps)
     total = counts.neighbor_counts(rdf, sdf, eps).agg(F.sum("neighbor_count")).collect()[0][0] or 0
     assert total == len(brute_pairs(r, s, eps))
+
+
+def test_cell_groups_move_points_before_copying_them(spark):
+    points = spark.range(200).selectExpr("string(id) id", "id / 40D x", "-id / 70D y")
+    plan = cell_groups(points, points, 0.01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(tx" in plan
