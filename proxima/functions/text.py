@@ -22,8 +22,10 @@ EDGE_SET = "".join(chr(c) for c in range(0x21))
 
 
 def strip_edges(col: Column) -> Column:
-    """Remove characters U+0000 to U+0020 from both ends, as Java's String.trim does."""
-    return F.btrim(col, F.lit(EDGE_SET))
+    """Remove characters U+0000 to U+0020 from both ends, as Java's String.trim does. Trimming a set of
+    characters is slow, so text whose first and last character are to stay is taken as it is."""
+    clean = (F.substring(col, 1, 1) > F.lit(" ")) & (F.substring(col, -1, 1) > F.lit(" "))
+    return F.when(clean, col).otherwise(F.btrim(col, F.lit(EDGE_SET)))
 
 
 def number_value(text: Column) -> Column:

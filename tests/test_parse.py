@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from proxima.functions.text import strip_edges
 from proxima.sources.lines import parse_lines, read_points, read_points_header, rejected_lines
 from tests.helpers import lines_df
 
@@ -78,3 +79,10 @@ def test_strict_header_scan_fails_on_malformed_line(spark, bad):
     lines = lines_df(spark, ["id\tx\ty", bad])
     with pytest.raises(Exception, match="malformed data line"):
         read_points_header(lines).collect()
+
+
+def test_edges_are_stripped_and_nothing_else(spark):
+    edges = "".join(map(chr, range(0x21)))
+    texts = ["", " ", "a", "é", "a b", " a", "a ", "\x00a\tb\x1f", " a ", "\x7fa", "😀 ", " 😀", edges, None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text STRING").select("text", strip_edges(F.col("text")).alias("left"))
+    assert [row.left for row in rows.collect()] == [text and text.strip(edges) for text in texts]
