@@ -17,9 +17,9 @@ split.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxima import storage
@@ -85,9 +85,11 @@ def meeting(
     salt: bool = True,
     salt_block: int = DEFAULT_SALT_BLOCK,
     hot: DataFrame | None = None,
+    spread: tuple[Column, Column] | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The side in its home cell, the side copied to the cells it reaches, and the columns on which every pair
-    within eps meets exactly once."""
+    within eps meets exactly once. Rows of a split cell are dealt by the hashes in spread, those of r and of s;
+    without it, by all their columns."""
     home, reach, home_df, reach_df, reach_home, away = _cells(r, s, eps, r_cols, s_cols, cell_factor, replicate)
 
     if salt and hot is None:
@@ -96,17 +98,21 @@ def meeting(
         home = home.join(hot, ["cx", "cy"], "left")
         reach = reach.join(hot, ["cx", "cy"], "left")
         one = F.lit(1)
+        r_hash, s_hash = spread or (None, None)
+        home_hash, reach_hash = (r_hash, s_hash) if replicate == "s" else (s_hash, r_hash)
+        home_hash = F.xxhash64(*home_df.columns) if home_hash is None else home_hash
+        reach_hash = F.xxhash64(*reach_df.columns) if reach_hash is None else reach_hash
         a_home = F.coalesce(F.col("a"), one)
         b_home = F.coalesce(F.col("b"), one)
         home = home.select(
             *[c for c in home.columns if c not in ("a", "b")],
-            F.pmod(F.xxhash64(*[c for c in home_df.columns]), a_home).cast("int").alias("ra"),
+            F.pmod(home_hash, a_home).cast("int").alias("ra"),
             F.explode(F.sequence(F.lit(0), b_home - one)).alias("sb"),
         )
         reach = reach.select(
             *[c for c in reach.columns if c not in ("a", "b")],
             F.explode(F.sequence(F.lit(0), a_home - one)).alias("ra"),
-            F.pmod(F.xxhash64(*[c for c in reach_df.columns]), b_home).cast("int").alias("sb"),
+            F.pmod(reach_hash, b_home).cast("int").alias("sb"),
         )
         keys = ["cx", "cy", "ra", "sb"]
     else:
@@ -195,23 +201,28 @@ def hot_cell_plan(
     return _hot_cells(home, reach_home, away, salt_block)
 
 
-def positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Distinct (cols, x, y) of the finite rows, split into keys seen at exactly one position
-    and keys seen at several.
+def key_positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame, Callable[[DataFrame, DataFrame], list[Column]]]:
+    """(cols, x, y) of the keys whose finite rows have exactly one position; for the keys with several, their
+    _rows and the _low_ and _high_ ends of x and y; and the condition that joins these keys to rows.
 
     The split is a grouped min and max of the position per key: a partial aggregate with
-    constant state, so a key held by a third of all rows is still combined map-side. Only the
-    rows of keys with several positions are fetched again (a semi-join on the key)."""
-    pts = _finite(df).select(*cols, "x", "y")
+    constant state, so a key held by a third of all rows is still combined map-side."""
     # Plain numbers, unlike structs, are aggregated in place, without sorting the rows first.
     ends = [end(c).alias(f"_{name}_{c}") for c in ("x", "y") for name, end in (("low", F.min), ("high", F.max))]
-    spread = pts.groupBy(*cols).agg(*ends)
+    # With this filter both parts below read every column, so Spark groups the rows once for the two.
+    spread = _finite(df).groupBy(*cols).agg(*ends, F.count("*").alias("_rows")).where("_rows > 0")
     one = (F.col("_low_x") == F.col("_high_x")) & (F.col("_low_y") == F.col("_high_y"))
     single = spread.where(one).select(*cols, F.col("_low_x").alias("x"), F.col("_low_y").alias("y"))
-    keys = spread.where(~one).select(*[F.col(c).alias("_k_" + c) for c in cols])
-    cond = [pts[c].eqNullSafe(keys["_k_" + c]) for c in cols]
-    multi = pts.join(keys, cond, "left_semi").dropDuplicates()
-    return single, multi
+    keys = spread.where(~one).withColumnsRenamed({c: "_k_" + c for c in cols})
+    return single, keys, lambda rows, keys: [rows[c].eqNullSafe(keys["_k_" + c]) for c in cols]
+
+
+def positions(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct (cols, x, y) of the finite rows, split into keys seen at exactly one position
+    and keys seen at several. Only the rows of the latter are fetched again (a semi-join on the key)."""
+    pts = _finite(df).select(*cols, "x", "y")
+    single, keys, same = key_positions(pts, cols)
+    return single, pts.join(keys, same(pts, keys), "left_semi").dropDuplicates()
 
 
 def distance_join(

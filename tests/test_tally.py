@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -29,6 +30,28 @@ def test_counts_equal_brute_force(spark, monkeypatch, tile_rows):
     assert {row.r_id: tuple(row)[1:] for row in counted.collect()} == expected
 
 
+@pytest.mark.parametrize("few_rows, tile_rows", [(1000, 100_000), (1000, 10), (2, 10)])
+def test_ids_in_several_tiles_count_once(spark, monkeypatch, few_rows, tile_rows):
+    """Ids with positions in one tile, in several tiles and with many rows, in whole and in split tiles."""
+    for name, value in (("TILE", 4.0), ("FEW_ROWS", few_rows), ("TILE_ROWS", tile_rows)):
+        monkeypatch.setattr(tally, name, value)
+    draw = random.Random(5)
+    place = lambda: (draw.randint(-60, 60) / 10, draw.randint(-60, 60) / 10)
+    r, s = ([(f"i{draw.randrange(60)}", *place()) for _ in range(120)] + [(None, *place()), (None, *place())] for _ in range(2))
+    near = {(a, b) for a, x, y in r for b, u, v in s if math.sqrt((x - u) * (x - u) + (y - v) * (y - v)) <= 1.0}
+    schema = "id STRING, x DOUBLE, y DOUBLE"
+    counted = tally.key_counts(spark.createDataFrame(r + r, schema), spark.createDataFrame(s, schema), [1.0])
+    assert {row.r_id: row.n0 for row in counted.collect()} == Counter(a for a, _ in near)
+
+
+def test_only_ids_beyond_a_tile_leave_pairs(spark):
+    rows = [("near", 0.1, 0.1), ("near", 0.2, 0.1), ("far", 0.1, 0.1), ("far", 5.1, 0.1), ("one", 0.1, 0.1), ("one", 0.1, 0.1), ("often", 0.1, 0.3)]
+    rows += [("often", 0.1, 0.2)] * tally.FEW_ROWS
+    points = spark.createDataFrame(rows, "id STRING, x DOUBLE, y DOUBLE")
+    kinds = {row.id: row.kind for row in tally._placed(points, ["id"], 1.0).collect()}
+    assert kinds == {"near": tally.FEW, "far": tally.MANY, "one": tally.ONE, "often": tally.MANY}
+
+
 def test_keys_with_one_position_leave_no_pairs(spark):
     """Many neighbors cost no rows: what is shuffled after the count grows with the points alone."""
     points = spark.range(400).selectExpr("string(id) id", "id % 20 / 1000D x", "id / 20000D y")
